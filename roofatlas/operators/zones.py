@@ -47,16 +47,57 @@ def zone_footprint_pairs(
     return SJ.polygon_pairs(pieces, scored_footprints(footprints), "footprint_id", ["score", "band"], grid)
 
 
-def stats_from_pairs(pairs: DataFrame) -> DataFrame:
-    """Aggregate meeting pairs into one statistics row per zone."""
+ACC_COLUMNS = ["gid", "zcta5ce10", "n_scored", "sum_score", "score_1", "score_2", "score_3", "score_4", "score_5"]
+
+
+def accumulate(pairs: DataFrame) -> DataFrame:
+    """Additive per-zone totals of meeting pairs.
+
+    ``n_scored`` and ``sum_score`` are the count and sum of non-NULL scores, so
+    totals of separate batches of footprint rows can be added.
+    """
     n = F.col("n_rows")
-    scored = F.when(F.col("score").isNotNull(), n)
+    scored = F.when(F.col("score").isNotNull(), n).otherwise(0)
     bands = [F.sum(F.when(F.col("band") == b, n).otherwise(0)).cast("bigint").alias(f"score_{b}") for b in range(1, 6)]
     return pairs.groupBy("gid").agg(
         F.first("zcta5ce10").alias("zcta5ce10"),
-        F.try_divide(F.sum(F.col("score") * n), F.sum(scored)).alias("avg"),
+        F.sum(scored).cast("bigint").alias("n_scored"),
+        F.sum(F.col("score") * n).alias("sum_score"),
         *bands,
-    ).select(*STAT_COLUMNS)
+    ).select(*ACC_COLUMNS)
+
+
+def combine(*accs: DataFrame) -> DataFrame:
+    """Add per-zone totals of several batches."""
+    union = accs[0].select(*ACC_COLUMNS)
+    for a in accs[1:]:
+        union = union.unionByName(a.select(*ACC_COLUMNS))
+    return union.groupBy("gid").agg(
+        F.first("zcta5ce10").alias("zcta5ce10"),
+        F.sum("n_scored").cast("bigint").alias("n_scored"),
+        F.sum("sum_score").alias("sum_score"),
+        *[F.sum(f"score_{b}").cast("bigint").alias(f"score_{b}") for b in range(1, 6)],
+    ).select(*ACC_COLUMNS)
+
+
+def finalize(acc: DataFrame) -> DataFrame:
+    """Statistics rows from per-zone totals."""
+    return acc.select(
+        "gid",
+        "zcta5ce10",
+        F.when(F.col("n_scored") > 0, F.col("sum_score") / F.col("n_scored")).alias("avg"),
+        *[f"score_{b}" for b in range(1, 6)],
+    )
+
+
+def stats_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Aggregate meeting pairs into one statistics row per zone."""
+    return finalize(accumulate(pairs))
+
+
+def zone_totals(zones: DataFrame, footprints: DataFrame, grid: SJ.Grid = SJ.DEFAULT_GRID) -> DataFrame:
+    """Additive totals for every zone met by at least one footprint row."""
+    return accumulate(zone_footprint_pairs(zones, footprints, grid))
 
 
 def zone_scores(zones: DataFrame, footprints: DataFrame, grid: SJ.Grid = SJ.DEFAULT_GRID) -> DataFrame:
