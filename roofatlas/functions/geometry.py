@@ -15,7 +15,7 @@ whole-stage code generation or the higher-order function evaluator.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEADER_SCHEMA = "struct<type:string,coordinates:string>"
@@ -42,19 +42,37 @@ def parse_header(text: Column) -> Column:
     return F.from_json(text, HEADER_SCHEMA)
 
 
-def parts_of_header(header: Column) -> Column:
-    gtype = header.getField("type")
-    coords = header.getField("coordinates")
-    poly = F.from_json(coords, POLYGON_SCHEMA)
-    multi = F.when((gtype == "Polygon") & poly.isNotNull(), F.array(poly)).when(
-        gtype == "MultiPolygon", F.from_json(coords, MULTIPOLYGON_SCHEMA)
-    )
-    return F.when(multi.isNotNull() & _parts_ok(multi), multi)
+def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, computed once per row.
+
+    The value comes out of a one-element generator, so the optimizer can
+    neither copy the expression into filters it pushes down nor inline it
+    into every later expression that reads ``name``.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
 
+def with_parts(df: DataFrame, text_col: str, out: str = "parts", type_col: str | None = None) -> DataFrame:
+    """Add the validated MultiPolygon coordinates of a GeoJSON text column.
 
-def parts_of(text: Column) -> Column:
-    """Validated MultiPolygon coordinates of a GeoJSON text, or NULL."""
-    return parts_of_header(parse_header(text))
+    The text is parsed in stages (header, then coordinates, then the
+    validation), each evaluated once per row, however many later
+    expressions or filters read ``out``. With ``type_col`` the GeoJSON type
+    string is kept too.
+    """
+    h, m = f"_{out}_header", f"_{out}_multi"
+    staged = evaluate_once(df, parse_header(F.col(text_col)), h)
+    gtype = F.col(h).getField("type")
+    coords = F.col(h).getField("coordinates")
+    multi = F.when(gtype == "Polygon", F.array(F.from_json(coords, POLYGON_SCHEMA))).when(
+        gtype == "MultiPolygon", F.from_json(coords, MULTIPOLYGON_SCHEMA)
+    )
+    staged = evaluate_once(staged, multi, m)
+    ok = F.col(m).isNotNull() & ~F.exists(F.col(m), lambda p: p.isNull()) & _parts_ok(F.col(m))
+    staged = evaluate_once(staged, F.when(ok, F.col(m)), out)
+    if type_col:
+        staged = staged.withColumn(type_col, F.when(F.col(out).isNotNull(), gtype))
+    return staged.drop(h, m)
 
 
 def positions(parts: Column) -> Column:
@@ -108,18 +126,28 @@ def anchors(parts: Column) -> Column:
     )
 
 
-def describe(text: Column) -> dict[str, Column]:
-    """Validity and shape statistics of a GeoJSON polygon text."""
-    header = parse_header(text)
-    parts = parts_of_header(header)
-    valid = parts.isNotNull()
+def describe(df: DataFrame, text_col: str) -> DataFrame:
+    """Add validity and shape statistics of a GeoJSON polygon text column.
+
+    Adds is_valid, geom_type, n_polygons, n_rings, n_vertices, west, south,
+    east and north; all but is_valid are NULL for invalid or NULL text.
+    """
+    staged = with_parts(df, text_col, "_parts", type_col="geom_type")
+    parts = F.col("_parts")
     box = bbox(parts)
-    out = {
-        "is_valid": valid,
-        "geom_type": F.when(valid, header.getField("type")),
-        "n_polygons": F.when(valid, F.size(parts)),
-        "n_rings": F.when(valid, F.size(F.flatten(parts))),
-        "n_vertices": F.when(valid, F.size(positions(parts)).cast("bigint")),
-    }
-    out.update({k: F.when(valid, v) for k, v in box.items()})
-    return out
+    return staged.select(
+        *df.columns,
+        parts.isNotNull().alias("is_valid"),
+        "geom_type",
+        F.size(parts).alias("n_polygons"),
+        F.size(F.flatten(parts)).alias("n_rings"),
+        F.size(positions(parts)).cast("bigint").alias("n_vertices"),
+        *[v.alias(k) for k, v in box.items()],
+    ).select(
+        *df.columns,
+        "is_valid",
+        *[
+            F.when(F.col("is_valid"), F.col(c)).alias(c)
+            for c in ["geom_type", "n_polygons", "n_rings", "n_vertices", "west", "south", "east", "north"]
+        ],
+    )

@@ -44,7 +44,7 @@ class Grid:
     exactly through vertices written with few decimals.
     """
 
-    cell: float = 0.05
+    cell: float = 0.02
     origin_x: float = 1.5707963267948966e-8
     origin_y: float = 1.5707963267948966e-8
 
@@ -120,7 +120,7 @@ def zone_pieces(zones: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Cut zones into grid pieces.
 
     ``zones`` has ``gid``, ``zcta5ce10`` and ``parts`` (see
-    :func:`roofatlas.functions.geometry.parts_of`); rows with NULL parts are
+    :func:`roofatlas.functions.geometry.with_parts`); rows with NULL parts are
     ignored. Returns ``gid, zcta5ce10, col, row, zw, zs, ze, zn, inside0,
     zedges, zanchors``.
     """

@@ -20,17 +20,17 @@ STAT_COLUMNS = ["gid", "zcta5ce10", "avg", "score_1", "score_2", "score_3", "sco
 
 def usable_zones(zones: DataFrame) -> DataFrame:
     """``gid, zcta5ce10, parts`` for zones with valid geometry."""
-    return zones.select("gid", "zcta5ce10", G.parts_of(F.col("geom")).alias("parts")).where(
-        F.col("parts").isNotNull()
-    )
+    parsed = G.with_parts(zones.select("gid", "zcta5ce10", "geom"), "geom")
+    return parsed.where(F.col("parts").isNotNull()).select("gid", "zcta5ce10", "parts")
 
 
 def scored_footprints(footprints: DataFrame) -> DataFrame:
     """``footprint_id, parts, score, band`` for footprints with valid geometry."""
     score = J.model_score(F.col("predictions"))
+    parsed = G.with_parts(footprints.select("footprint_id", "geom", score.alias("score")), "geom")
     return (
-        footprints.select("footprint_id", G.parts_of(F.col("geom")).alias("parts"), score.alias("score"))
-        .where(F.col("parts").isNotNull())
+        parsed.where(F.col("parts").isNotNull())
+        .select("footprint_id", "parts", "score")
         .withColumn("band", J.score_band(F.col("score")))
     )
 

@@ -23,8 +23,11 @@ COLLECTION_SUFFIX = "]}"
 
 def features(stats: DataFrame, shapes: DataFrame) -> DataFrame:
     """``region, gid, feature`` for zones with a valid shape and a mean."""
-    shaped = stats.join(shapes.select("gid", "st_asgeojson"), "gid").where(
-        G.parts_of(F.col("st_asgeojson")).isNotNull() & F.col("avg").isNotNull()
+    joined = stats.join(shapes.select("gid", "st_asgeojson"), "gid")
+    shaped = (
+        G.with_parts(joined, "st_asgeojson", "_shape")
+        .where(F.col("_shape").isNotNull() & F.col("avg").isNotNull())
+        .drop("_shape")
     )
     total = sum((F.col(f"score_{b}") for b in range(2, 6)), F.col("score_1"))
     props = F.struct(
@@ -71,8 +74,7 @@ def region_feature_collections(spark: SparkSession, tables_dir: str) -> DataFram
     feats = zone_geojson_export(spark, tables_dir, out)
     counts = feats.groupBy("region").agg(F.count(F.lit(1)).alias("n_features"))
     docs = (
-        spark.read.option("wholetext", True)
-        .text(out)
+        spark.read.text(out, wholetext=True)
         .select(F.col("region").cast("string").alias("region"), F.col("value").alias("document"))
     )
     return counts.join(docs, "region").select("region", "n_features", "document")
@@ -82,7 +84,9 @@ def shape_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones without a usable shape, and shapes without a zone."""
     t = Tables(spark, tables_dir)
     zones = t.zip_zones.select("gid", F.lit(True).alias("in_zones"))
-    shapes = t.zip_shapes.select("gid", G.parts_of(F.col("st_asgeojson")).isNotNull().alias("valid"), F.lit(True).alias("in_shapes"))
+    shapes = G.with_parts(t.zip_shapes, "st_asgeojson", "_shape").select(
+        "gid", F.col("_shape").isNotNull().alias("valid"), F.lit(True).alias("in_shapes")
+    )
     both = zones.join(shapes, "gid", "full")
     problem = (
         F.when(F.col("in_shapes").isNull(), "no_shape")

@@ -157,12 +157,11 @@ def approx_hex_distinct_properties(spark: SparkSession, tables_dir: str, rsd: fl
 def hex_footprint_scores(spark: SparkSession, tables_dir: str, resolution: int = 6) -> DataFrame:
     """Mean footprint score and band counts per cell of the box centre."""
     fp = Tables(spark, tables_dir).footprints
-    parts = G.parts_of(F.col("geom"))
     box = G.bbox(F.col("parts"))
     score = J.model_score(F.col("predictions"))
+    parsed = G.with_parts(fp.select("geom", score.alias("score")), "geom")
     rows = (
-        fp.select(parts.alias("parts"), score.alias("score"))
-        .where(F.col("parts").isNotNull())
+        parsed.where(F.col("parts").isNotNull())
         .select(
             "score",
             J.score_band(F.col("score")).alias("band"),

@@ -55,19 +55,8 @@ def zone_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_geometry_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity, type, parts, rings, vertices and bounding box of each zone."""
     z = Tables(spark, tables_dir).zip_zones
-    d = G.describe(F.col("geom"))
-    return z.select(
-        "gid",
-        d["is_valid"].alias("is_valid"),
-        d["geom_type"].alias("geom_type"),
-        d["n_polygons"].alias("n_polygons"),
-        d["n_rings"].alias("n_rings"),
-        d["n_vertices"].alias("n_vertices"),
-        d["west"].alias("west"),
-        d["south"].alias("south"),
-        d["east"].alias("east"),
-        d["north"].alias("north"),
-    )
+    cols = ["is_valid", "geom_type", "n_polygons", "n_rings", "n_vertices", "west", "south", "east", "north"]
+    return G.describe(z.select("gid", "geom"), "geom").select("gid", *cols)
 
 
 def prediction_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,12 +74,13 @@ def duplicate_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def footprint_problems(footprints: DataFrame) -> DataFrame:
     """``footprint_id, problem, copies`` for every problem of each id."""
     score = J.model_score(F.col("predictions"))
-    flagged = footprints.select(
+    parsed = G.with_parts(footprints.select("footprint_id", "geom", "predictions"), "geom", "_parts")
+    flagged = parsed.select(
         "footprint_id",
         F.array_compact(
             F.array(
                 F.when(F.col("geom").isNull(), F.lit("geom_null")),
-                F.when(F.col("geom").isNotNull() & G.parts_of(F.col("geom")).isNull(), F.lit("geom_invalid")),
+                F.when(F.col("geom").isNotNull() & F.col("_parts").isNull(), F.lit("geom_invalid")),
                 F.when(score.isNull(), F.lit("score_missing")),
                 F.when((score < 0) | (score > 1), F.lit("score_out_of_range")),
             )
@@ -117,7 +107,7 @@ def footprint_geometry_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def usable_footprints(footprints: DataFrame) -> DataFrame:
     """Footprint rows whose geometry is valid GeoJSON polygon text."""
-    return footprints.where(G.parts_of(F.col("geom")).isNotNull())
+    return G.with_parts(footprints, "geom", "_parts").where(F.col("_parts").isNotNull()).drop("_parts")
 
 
 def border_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,9 +126,8 @@ def empty_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     zones = t.zip_zones
     met = Z.zone_footprint_pairs(zones, t.footprints).select("gid").distinct()
-    return zones.join(met, "gid", "left_anti").select(
-        "gid", "zcta5ce10", G.parts_of(F.col("geom")).isNotNull().alias("has_geometry")
-    )
+    rest = G.with_parts(zones.join(met, "gid", "left_anti"), "geom", "_parts")
+    return rest.select("gid", "zcta5ce10", F.col("_parts").isNotNull().alias("has_geometry"))
 
 
 def footprints_outside_zones(spark: SparkSession, tables_dir: str) -> DataFrame:

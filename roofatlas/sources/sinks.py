@@ -49,11 +49,19 @@ def write_json_documents(
     tails = docs.select("_doc", F.lit(2).alias("_part"), F.lit(None).cast(key_type).alias("_key"), F.lit(suffix).alias("value"))
     allrows = heads.unionByName(lines).unionByName(tails)
     n = partitions or max(1, allrows.sparkSession.sparkContext.defaultParallelism)
-    ordered = allrows.repartition(n if doc_col else 1, "_doc").sortWithinPartitions("_doc", "_part", "_key")
     if doc_col:
-        ordered.select(F.col("_doc").alias(doc_col), "value").write.mode("overwrite").partitionBy(doc_col).text(path)
+        # sort by the partition column itself, so that the file writer keeps
+        # this order instead of adding a sort of its own
+        ordered = (
+            allrows.select(F.col("_doc").alias(doc_col), "_part", "_key", "value")
+            .repartition(n, doc_col)
+            .sortWithinPartitions(doc_col, "_part", "_key")
+            .select(doc_col, "value")
+        )
+        ordered.write.mode("overwrite").partitionBy(doc_col).text(path)
     else:
-        ordered.select("value").write.mode("overwrite").text(path)
+        ordered = allrows.repartition(1).sortWithinPartitions("_part", "_key").select("value")
+        ordered.write.mode("overwrite").text(path)
 
 
 def write_json_array(df: DataFrame, path: str, columns: list[str], order_col: str) -> None:
