@@ -213,15 +213,32 @@ def zone_pieces(zones: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return pieces
 
 
-def _sized_for_join(pieces: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """Materialise pieces and broadcast them only under a measured size."""
-    pieces = materialize(pieces)
-    stats = pieces.agg(
+@dataclass(frozen=True)
+class PreparedPieces:
+    """Materialised zone pieces and their measured size in bytes."""
+
+    df: DataFrame
+    size_bytes: int
+
+    def for_join(self, broadcast_bytes: int) -> DataFrame:
+        return F.broadcast(self.df) if self.size_bytes <= broadcast_bytes else self.df
+
+
+def prepare(pieces) -> PreparedPieces:
+    """Materialise pieces once and measure them (one small aggregate)."""
+    if isinstance(pieces, PreparedPieces):
+        return pieces
+    df = materialize(pieces)
+    stats = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.size("zedges") + F.size("zanchors")), F.lit(0)).alias("items"),
     ).first()
-    estimate = int(stats["n"]) * 96 + int(stats["items"]) * 40
-    return F.broadcast(pieces) if estimate <= broadcast_bytes else pieces
+    return PreparedPieces(df, int(stats["n"]) * 96 + int(stats["items"]) * 40)
+
+
+def _sized_for_join(pieces, broadcast_bytes: int) -> DataFrame:
+    """Broadcast pieces only when their measured size is under the bound."""
+    return prepare(pieces).for_join(broadcast_bytes)
 
 
 def polygon_pairs(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roofatlas.functions import geometry as G
 from roofatlas.operators import zones as Z
 from roofatlas.plans.zone_stats import zone_scores
-from roofatlas.session import scratch_path
+from roofatlas.session import materialize, scratch_path
 from roofatlas.sources.sinks import write_json_documents
 from roofatlas.sources.tables import Tables
 
@@ -71,7 +71,9 @@ def region_feature_collections(spark: SparkSession, tables_dir: str) -> DataFram
     at most one feature per five-digit ZIP code of that region.
     """
     out = scratch_path(spark, "feature_collections")
-    feats = zone_geojson_export(spark, tables_dir, out)
+    t = Tables(spark, tables_dir)
+    feats = materialize(features(zone_scores(spark, tables_dir), t.zip_shapes))
+    write_region_documents(feats, out)
     counts = feats.groupBy("region").agg(F.count(F.lit(1)).alias("n_features"))
     docs = (
         spark.read.text(out, wholetext=True)

@@ -10,7 +10,7 @@ from roofatlas.operators import annotations as A
 from roofatlas.operators import hexbin as HB
 from roofatlas.operators import spatial_join as SJ
 from roofatlas.operators import zones as Z
-from roofatlas.session import scratch_path
+from roofatlas.session import materialize, scratch_path
 from roofatlas.sources.sinks import write_json_array
 from roofatlas.sources.tables import Tables, read_json_array
 
@@ -115,6 +115,8 @@ def malady_area_counts(
     t = Tables(spark, tables_dir)
     rows = _classifier_rows(t, classifier)
     cells = HB.with_cell(rows, "latitude", "longitude")
+    if out_dir is not None:
+        cells = materialize(cells.select("cell", "property_id", "area"))
     all_counts = HB.cell_counts(cells, "property_id").select(
         F.lit("all").alias("kind"), HC.cell_text(F.col("cell")).alias("hex"), "count"
     )
@@ -141,15 +143,13 @@ def ratio_hexmap_from_files(
 
 def ratio_hexmap(spark: SparkSession, tables_dir: str, classifier: int = 102) -> DataFrame:
     """Fraction map of a classifier, through its two written count files."""
-    out = scratch_path(spark, "malady_counts")
-    malady_area_counts(spark, tables_dir, classifier, out)
     t = Tables(spark, tables_dir)
     malady = _maladies(t).where(F.col("vision_classifier_id") == F.lit(classifier)).first()
     if malady is None or malady["json_key"] is None:
-        counts = malady_area_counts(spark, tables_dir, classifier)
-        return HB.ratio_hexmap(
-            counts.where(F.col("kind") == "all").drop("kind"), counts.where(F.col("kind") == "positive").drop("kind")
-        )
+        empty = spark.createDataFrame([], "hex string, count bigint")
+        return HB.ratio_hexmap(empty, empty)
+    out = scratch_path(spark, "malady_counts")
+    malady_area_counts(spark, tables_dir, classifier, out)
     name = malady["malady"]
     return ratio_hexmap_from_files(spark, f"{out}/all_{name}_areas.json", f"{out}/{name}_areas.json")
 

@@ -120,7 +120,7 @@ ZONE_TOTAL_SCHEMA = (
 
 def zone_partials_for(zones: DataFrame, grid: SJ.Grid = SJ.DEFAULT_GRID):
     """Batch function joining footprints to zone pieces cut once up front."""
-    pieces = materialize(SJ.zone_pieces(Z.usable_zones(zones), grid))
+    pieces = SJ.prepare(SJ.zone_pieces(Z.usable_zones(zones), grid))
 
     def partials(batch: DataFrame) -> DataFrame:
         return Z.accumulate(Z.zone_footprint_pairs(zones, batch, grid, pieces))
