@@ -256,18 +256,19 @@ def polygon_pairs(
     id_col, n_rows`` (copies of that id) and the ``carry`` columns.
     """
     carry = carry or []
-    s = shapes.where(F.col("parts").isNotNull())
     box = G.bbox(F.col("parts"))
-    s = s.select(
-        id_col,
-        *carry,
-        box["west"].alias("fw"),
-        box["south"].alias("fs"),
-        box["east"].alias("fe"),
-        box["north"].alias("fn"),
-        G.edges(F.col("parts")).alias("fedges"),
-        G.anchors(F.col("parts")).alias("fanchors"),
-    )
+    s = G.evaluate_once(
+        shapes.select(id_col, *carry, "parts"),
+        F.struct(
+            box["west"].alias("fw"),
+            box["south"].alias("fs"),
+            box["east"].alias("fe"),
+            box["north"].alias("fn"),
+            G.edges(F.col("parts")).alias("fedges"),
+            G.anchors(F.col("parts")).alias("fanchors"),
+        ),
+        "_f",
+    ).select(id_col, *carry, "_f.*")
     s = s.withColumn("col", F.explode(F.sequence(grid.col(F.col("fw")), grid.col(F.col("fe"))))).withColumn(
         "row", F.explode(F.sequence(grid.row(F.col("fs")), grid.row(F.col("fn"))))
     )
@@ -291,13 +292,14 @@ def polygon_pairs(
         f"exists(zanchors, u -> u.x BETWEEN fw AND fe AND u.y BETWEEN fs AND fn AND {_in_footprint('u')})"
     )
     hit = F.expr(f"({edge_hit}) OR ({anchor_hit}) OR ({zone_anchor_hit})")
-    tested = joined.select("gid", "zcta5ce10", id_col, *carry, "col", "row", hit.alias("hit"))
+    cell_key = F.col("col") * F.lit(1 << 32) + F.col("row")
+    tested = joined.select("gid", "zcta5ce10", id_col, *carry, cell_key.alias("cell_key"), hit.alias("hit"))
+    # copies of one id meet the zone in the same cells, so rows / cells = copies
     pairs = (
-        tested.groupBy("gid", id_col)
+        tested.groupBy("gid", "zcta5ce10", id_col)
         .agg(
             F.max("hit").alias("hit"),
-            F.first("zcta5ce10").alias("zcta5ce10"),
-            (F.count(F.lit(1)) / F.size(F.collect_set(F.struct("col", "row")))).cast("long").alias("n_rows"),
+            (F.count(F.lit(1)) / F.size(F.collect_set("cell_key"))).cast("long").alias("n_rows"),
             *[F.first(c).alias(c) for c in carry],
         )
         .where(F.col("hit"))

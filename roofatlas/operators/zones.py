@@ -59,8 +59,7 @@ def accumulate(pairs: DataFrame) -> DataFrame:
     n = F.col("n_rows")
     scored = F.when(F.col("score").isNotNull(), n).otherwise(0)
     bands = [F.sum(F.when(F.col("band") == b, n).otherwise(0)).cast("bigint").alias(f"score_{b}") for b in range(1, 6)]
-    return pairs.groupBy("gid").agg(
-        F.first("zcta5ce10").alias("zcta5ce10"),
+    return pairs.groupBy("gid", "zcta5ce10").agg(
         F.sum(scored).cast("bigint").alias("n_scored"),
         F.sum(F.col("score") * n).alias("sum_score"),
         *bands,
@@ -72,8 +71,7 @@ def combine(*accs: DataFrame) -> DataFrame:
     union = accs[0].select(*ACC_COLUMNS)
     for a in accs[1:]:
         union = union.unionByName(a.select(*ACC_COLUMNS))
-    return union.groupBy("gid").agg(
-        F.first("zcta5ce10").alias("zcta5ce10"),
+    return union.groupBy("gid", "zcta5ce10").agg(
         F.sum("n_scored").cast("bigint").alias("n_scored"),
         F.sum("sum_score").alias("sum_score"),
         *[F.sum(f"score_{b}").cast("bigint").alias(f"score_{b}") for b in range(1, 6)],
