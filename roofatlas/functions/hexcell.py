@@ -9,14 +9,23 @@ only for output, with the native ``hex`` function.
 from __future__ import annotations
 
 import functools
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roofatlas.functions import h3index
+
 DEFAULT_RESOLUTION = 6
 
+# Ship the indexing code with the UDF itself, so that Python workers need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(h3index)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @functools.lru_cache(maxsize=16)
 def _cell_udf(resolution: int):
@@ -25,8 +34,6 @@ def _cell_udf(resolution: int):
 
     @F.pandas_udf("bigint")
     def cells(lat: pd.Series, lng: pd.Series) -> pd.Series:
-        from roofatlas.functions import h3index
-
         la = lat.to_numpy(dtype="float64", na_value=np.nan)
         lo = lng.to_numpy(dtype="float64", na_value=np.nan)
         out = h3index.latlng_to_cell(la, lo, resolution)
