@@ -41,6 +41,21 @@ def zone_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Z.zone_scores(t.zip_zones, t.footprints)
 
 
+def store_zone_scores(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
+    """Compute every zone and keep the results in a zone store.
+
+    Results are stored by one-digit ZIP region, and the manifest lists every
+    zone with its row count, zones without footprints included with 0.
+    Returns the stored statistics.
+    """
+    from roofatlas.operators.store import ZoneStore
+
+    t = Tables(spark, tables_dir)
+    store = ZoneStore(spark, store_dir)
+    store.replace(t.zip_zones, Z.zone_totals(t.zip_zones, t.footprints))
+    return store.stats()
+
+
 def zone_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ZIP region and two-digit prefix of every zone, ZIPs kept as text."""
     z = Tables(spark, tables_dir).zip_zones

@@ -36,7 +36,8 @@ def write_json_documents(
     body = items.select(doc.alias("_doc"), F.col(order_col).alias("_key"), F.col(json_col).alias("_j"))
     key_type = body.schema["_key"].dataType.simpleString()
     firsts = body.groupBy("_doc").agg(F.min("_key").alias("_first"))
-    lines = body.join(firsts, "_doc").select(
+    # one row per document, so broadcasting it keeps the items where they are
+    lines = body.join(F.broadcast(firsts), "_doc").select(
         "_doc",
         F.lit(1).alias("_part"),
         "_key",
@@ -85,3 +86,22 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, replace_part
     if replace_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+
+
+def write_zone_csv(stats: DataFrame, path: str, key: str = "region") -> None:
+    """Zone statistics as CSV with a header, one folder per ``key`` value.
+
+    ``key`` is the one-digit ZIP region by default, or ``gid`` for one folder
+    per zone. Rewriting replaces only the folders present in ``stats``.
+    """
+    out = stats
+    if key == "region" and "region" not in stats.columns:
+        out = stats.withColumn("region", F.substring("zcta5ce10", 1, 1))
+    (
+        out.repartition(key)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("header", True)
+        .partitionBy(key)
+        .csv(path)
+    )

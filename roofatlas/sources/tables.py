@@ -117,3 +117,40 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """List an output folder as ``path, n_lines, size_bytes, modified_at``.
+
+    File names, sizes and times come from the file system listing (as
+    Spark's own file index gets them), so empty files are listed too; line
+    counts come from reading the non-empty files with the ``binaryFile``
+    source. Paths are given as ``./data/<file name>``, the form the
+    run-listing jobs expect. Meant for folders of small per-zone files.
+    """
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = [
+        (st.getPath().getName(), int(st.getLen()), datetime.datetime.fromtimestamp(st.getModificationTime() / 1000.0))
+        for st in fs.listStatus(root)
+        if st.isFile()
+    ]
+    listed = spark.createDataFrame(entries, "name string, size_bytes bigint, modified_at timestamp")
+    files = spark.read.format("binaryFile").load(folder)
+    text = F.decode(F.col("content"), "UTF-8")
+    newlines = F.length(text) - F.length(F.regexp_replace(text, "\n", ""))
+    unterminated = F.when((F.length(text) > 0) & ~text.endswith("\n"), 1).otherwise(0)
+    lines = files.select(
+        F.regexp_extract("path", "[^/]*$", 0).alias("name"), (newlines + unterminated).cast("int").alias("n_lines")
+    )
+    return listed.join(lines, "name", "left").select(
+        F.concat(F.lit("./data/"), F.col("name")).alias("path"),
+        F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+        "size_bytes",
+        "modified_at",
+    )

@@ -122,3 +122,35 @@ def test_repair_rounds_leave_complete_statistics(spark):
     assert rounds == [1]
     want = Z.zone_scores(zones, fp).where(F.col("gid") == 3)
     assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_folder_listing_and_zone_csv(spark):
+    from roofatlas.sources.sinks import write_zone_csv
+    from roofatlas.sources.tables import folder_listing
+
+    folder = tempfile.mkdtemp(prefix="listing-test-")
+    with open(os.path.join(folder, "1_37001.csv"), "w") as fh:
+        fh.write("gid,zcta5ce10\n1,37001\n")
+    with open(os.path.join(folder, "2_37002.csv"), "w") as fh:
+        fh.write("gid,zcta5ce10\n")
+    open(os.path.join(folder, "4_38004.csv"), "w").close()
+    rows = {r.path: r.n_lines for r in folder_listing(spark, folder).collect()}
+    assert rows == {"./data/1_37001.csv": 2, "./data/2_37002.csv": 1, "./data/4_38004.csv": 0}
+
+    zones, fp = _zones(spark), _footprints(spark)
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "stats")
+    write_zone_csv(Z.zone_scores(zones, fp), out)
+    back = spark.read.option("header", True).schema(
+        "gid bigint, zcta5ce10 string, avg double, score_1 bigint, score_2 bigint, score_3 bigint, "
+        "score_4 bigint, score_5 bigint, region string"
+    ).csv(out)
+    assert sorted((r.gid, r.zcta5ce10, r.region) for r in back.collect()) == [
+        (1, "37001", "3"), (2, "37002", "3"), (3, "00999", "0")
+    ]
+
+
+def test_store_lists_every_zone(spark):
+    zones, fp = _zones(spark), _footprints(spark)
+    store = _store(spark)
+    store.replace(zones, Z.zone_totals(zones, fp))
+    assert {r.gid: r.n_rows for r in store.manifest().collect()} == {1: 1, 2: 1, 3: 1, 4: 0, 5: 0}
