@@ -149,19 +149,25 @@ def colorize(
 ) -> DataFrame:
     """Add ``{column}_scaled`` and ``fill_color`` to ``df``.
 
-    Minimum and maximum come from one aggregate (per group when
-    ``group_cols`` is given) joined back, never from a window over all rows.
+    Minimum and maximum come from one aggregate, never from a window over
+    all rows: without groups it yields two numbers that enter the plan as
+    literals; with ``group_cols`` it yields one row per group, joined back on
+    the group columns. ``df`` is read twice (once for the range), so pass a
+    materialised table when it is expensive to compute.
     """
     entries = palette(palette_name)
     check_bounds(vmin, vmax)
     clamped = "_clamped"
     base = df.withColumn(clamped, clamp(F.col(column).cast("double"), vmin, vmax))
     group_cols = group_cols or []
-    ranges = base.groupBy(*group_cols).agg(F.min(clamped).alias("_lo"), F.max(clamped).alias("_hi"))
     if group_cols:
+        ranges = base.groupBy(*group_cols).agg(F.min(clamped).alias("_lo"), F.max(clamped).alias("_hi"))
         joined = base.join(ranges, group_cols, "left")
     else:
-        joined = base.crossJoin(ranges)
+        bounds = base.agg(F.min(clamped).alias("lo"), F.max(clamped).alias("hi")).first()
+        joined = base.withColumn("_lo", F.lit(bounds["lo"]).cast("double")).withColumn(
+            "_hi", F.lit(bounds["hi"]).cast("double")
+        )
     scaled = F.when(F.col("_hi") > F.col("_lo"), (F.col(clamped) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
     out = joined.withColumn(f"{column}_scaled", scaled).withColumn(
         "fill_color", color_of(F.col(f"{column}_scaled"), entries)

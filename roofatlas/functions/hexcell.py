@@ -61,6 +61,16 @@ def cell(lat: Column, lng: Column, resolution: int = DEFAULT_RESOLUTION) -> Colu
     return F.when(usable_point(lat, lng), _cell_udf(int(resolution))(lat, lng))
 
 
+def usable_cell(lat: Column, lng: Column, resolution: int = DEFAULT_RESOLUTION) -> Column:
+    """H3 cell id of points already known to be usable.
+
+    Filter with :func:`usable_point` first and never on this column: a
+    filter on a UDF result would be pushed below its projection and make
+    Spark run the UDF twice.
+    """
+    return _cell_udf(int(resolution))(lat.cast("double"), lng.cast("double"))
+
+
 def cell_text(cell_id: Column) -> Column:
     """15 lowercase hexadecimal digits of an H3 cell id."""
     return F.lower(F.hex(cell_id))

@@ -42,8 +42,9 @@ def with_area(annotations: DataFrame, maladies: DataFrame, how: str = "inner") -
 
 
 def located(annotations: DataFrame, gtu: DataFrame) -> DataFrame:
-    """Inner join of annotation rows to their capture sites."""
-    sites = gtu.select(F.col("id").alias("gtu_id"), "property_id", "latitude", "longitude")
+    """Inner join of annotation rows to their capture sites (and cells)."""
+    extra = ["cell"] if "cell" in gtu.columns else []
+    sites = gtu.select(F.col("id").alias("gtu_id"), "property_id", "latitude", "longitude", *extra)
     return annotations.join(sites, "gtu_id")
 
 
@@ -51,3 +52,16 @@ def keyed_rows(annotations: DataFrame, gtu: DataFrame, maladies: DataFrame) -> D
     """Annotation rows of classifiers that have a key, with site and area."""
     keyed = maladies.where(F.col("json_key").isNotNull())
     return located(with_area(annotations, keyed), gtu)
+
+
+def keyed_rows_in_cells(annotations: DataFrame, gtu: DataFrame, maladies: DataFrame, resolution: int = 6) -> DataFrame:
+    """Like :func:`keyed_rows`, for sites that have an H3 cell, with ``cell``.
+
+    Cells are computed once per site, before the join, since a site is
+    usually annotated many times.
+    """
+    from roofatlas.operators.hexbin import with_cell
+
+    keyed = maladies.where(F.col("json_key").isNotNull())
+    sites = with_cell(gtu.select("id", "property_id", "latitude", "longitude"), "latitude", "longitude", resolution)
+    return located(with_area(annotations, keyed), sites)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roofatlas.functions import color as C
 from roofatlas.functions import hexcell as HC
+from roofatlas.session import materialize
 
 DEFAULT_SUPPORT = 10
 
@@ -23,8 +24,9 @@ def round2(x: Column) -> Column:
 
 
 def with_cell(df: DataFrame, lat: str, lng: str, resolution: int = HC.DEFAULT_RESOLUTION) -> DataFrame:
-    """Add the bigint H3 cell ``cell`` and keep only rows that have one."""
-    return df.withColumn("cell", HC.cell(F.col(lat), F.col(lng), resolution)).where(F.col("cell").isNotNull())
+    """Keep rows whose point can be placed and add its bigint H3 cell ``cell``."""
+    placed = df.where(HC.usable_point(F.col(lat).cast("double"), F.col(lng).cast("double")))
+    return placed.withColumn("cell", HC.usable_cell(F.col(lat), F.col(lng), resolution))
 
 
 def cell_counts(
@@ -65,6 +67,8 @@ def share_map(
     kept = support_filter(counts, support).withColumn(
         pct_col, round2(F.coalesce(F.col("positive"), F.lit(0)).cast("double") / F.col("count"))
     )
+    # one row per kept cell: store it once, as colouring reads it twice
+    kept = materialize(kept)
     colored = C.colorize(kept, pct_col, palette_name, vmin, vmax, group_cols)
     out = colored.select(*group_cols, "hex", "count", pct_col, f"{pct_col}_scaled", "fill_color")
     return C.require_fill_color(out)

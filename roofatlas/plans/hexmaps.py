@@ -11,7 +11,7 @@ from roofatlas.functions import hexcell as HC
 from roofatlas.functions import json_values as J
 from roofatlas.operators import hexbin as HB
 from roofatlas.operators import layers as L
-from roofatlas.session import scratch_path
+from roofatlas.session import materialize, scratch_path
 from roofatlas.sources.sinks import write_json_array
 from roofatlas.sources.tables import Tables
 
@@ -55,17 +55,15 @@ def hex_column_counts(spark: SparkSession, tables_dir: str, resolution: int = 6)
 def hex_counts_by_resolution(spark: SparkSession, tables_dir: str, resolutions=(4, 5, 6, 7)) -> DataFrame:
     """Property counts per cell at several resolutions, in one scan."""
     gtu = Tables(spark, tables_dir).gtu.select("property_id", "latitude", "longitude")
-    cells = gtu.select(
+    placed = gtu.where(HC.usable_point(F.col("latitude"), F.col("longitude")))
+    per_res = placed.select(
         "property_id",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(r).alias("resolution"), HC.cell(F.col("latitude"), F.col("longitude"), r).alias("cell"))
-                    for r in resolutions
-                ]
-            )
-        ).alias("c"),
-    ).where(F.col("c.cell").isNotNull())
+        *[HC.usable_cell(F.col("latitude"), F.col("longitude"), r).alias(f"c{r}") for r in resolutions],
+    )
+    cells = per_res.select(
+        "property_id",
+        F.explode(F.array(*[F.struct(F.lit(r).alias("resolution"), F.col(f"c{r}").alias("cell")) for r in resolutions])).alias("c"),
+    )
     return cells.groupBy("c.resolution", "c.cell").agg(F.count("property_id").alias("count")).select(
         F.col("resolution").cast("int").alias("resolution"), HC.cell_text(F.col("cell")).alias("hex"), "count"
     )
@@ -74,7 +72,7 @@ def hex_counts_by_resolution(spark: SparkSession, tables_dir: str, resolutions=(
 def hex_count_colors(spark: SparkSession, tables_dir: str, vmin=None, vmax=None) -> DataFrame:
     """Property counts per cell coloured by density with viridis."""
     C.check_bounds(vmin, vmax)
-    counts = site_counts(Tables(spark, tables_dir).gtu)
+    counts = materialize(site_counts(Tables(spark, tables_dir).gtu))
     return C.colorize(counts, "count", "viridis", vmin, vmax).select("hex", "count", "count_scaled", "fill_color")
 
 

@@ -66,20 +66,18 @@ def annotation_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return no_site.select(*cols).unionByName(no_classifier.select(*cols))
 
 
-def malady_cell_counts(
-    rows: DataFrame, keys: list[str] | None = None, resolution: int = 6
-) -> DataFrame:
-    """``keys..., hex, count, positive`` over located annotation rows."""
-    cells = HB.with_cell(rows, "latitude", "longitude", resolution)
-    counts = HB.cell_counts(cells, "property_id", keys, F.col("area") > 0)
+def malady_cell_counts(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``keys..., hex, count, positive`` over annotation rows with a ``cell``."""
+    counts = HB.cell_counts(rows, "property_id", keys, F.col("area") > 0)
     return counts.select(*(keys or []), HC.cell_text(F.col("cell")).alias("hex"), "count", "positive")
 
 
-def _classifier_rows(t: Tables, classifier) -> DataFrame:
-    rows = A.keyed_rows(t.annotations, t.gtu, _maladies(t))
+def _classifier_rows(t: Tables, classifier, resolution: int = 6) -> DataFrame:
+    """Keyed annotation rows with their site's cell, of one or all classifiers."""
+    annotations = t.annotations
     if classifier is not None:
-        rows = rows.where(F.col("vision_classifier_id") == F.lit(classifier))
-    return rows
+        annotations = annotations.where(F.col("vision_classifier_id") == F.lit(classifier))
+    return A.keyed_rows_in_cells(annotations, t.gtu, _maladies(t), resolution)
 
 
 def malady_hexmap(
@@ -93,7 +91,7 @@ def malady_hexmap(
 ) -> DataFrame:
     """Share of one classifier's annotations with a positive area per cell."""
     t = Tables(spark, tables_dir)
-    counts = malady_cell_counts(_classifier_rows(t, classifier), None, resolution)
+    counts = malady_cell_counts(_classifier_rows(t, classifier, resolution))
     return HB.share_map(counts, "pct_pos", "viridis", vmin, vmax, support)
 
 
@@ -113,8 +111,7 @@ def malady_area_counts(
     hex: ``{malady}_areas.json`` (positive) and ``all_{malady}_areas.json``.
     """
     t = Tables(spark, tables_dir)
-    rows = _classifier_rows(t, classifier)
-    cells = HB.with_cell(rows, "latitude", "longitude")
+    cells = _classifier_rows(t, classifier)
     if out_dir is not None:
         cells = materialize(cells.select("cell", "property_id", "area"))
     all_counts = HB.cell_counts(cells, "property_id").select(
@@ -157,7 +154,7 @@ def ratio_hexmap(spark: SparkSession, tables_dir: str, classifier: int = 102) ->
 def hex_malady_area_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive annotations and their total and largest area per cell."""
     t = Tables(spark, tables_dir)
-    rows = HB.with_cell(_classifier_rows(t, None).where(F.col("area") > 0), "latitude", "longitude")
+    rows = _classifier_rows(t, None).where(F.col("area") > 0)
     return rows.groupBy("vision_classifier_id", "cell").agg(
         F.count(F.lit(1)).alias("positives"), F.sum("area").alias("area_sum"), F.max("area").alias("area_max")
     ).select("vision_classifier_id", HC.cell_text(F.col("cell")).alias("hex"), "positives", "area_sum", "area_max")
@@ -166,7 +163,9 @@ def hex_malady_area_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_malady_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annotated sites per zone and classifier, and the share with a positive area."""
     t = Tables(spark, tables_dir)
-    rows = _classifier_rows(t, None).select("vision_classifier_id", "latitude", "longitude", "area")
+    rows = A.keyed_rows(t.annotations, t.gtu, _maladies(t)).select(
+        "vision_classifier_id", "latitude", "longitude", "area"
+    )
     pieces = SJ.zone_pieces(Z.usable_zones(t.zip_zones))
     hits = SJ.point_matches(pieces, rows, "longitude", "latitude")
     return (
