@@ -25,9 +25,15 @@ def number_text(x: Column) -> Column:
     return F.when(integral, d.cast("long").cast("string")).otherwise(text)
 
 
-def hex_layer(df: DataFrame, value_col: str = "pct", count_col: str = "count") -> DataFrame:
-    """``hex, fill_color, tooltip`` from a coloured hex table."""
+def hex_layer(df: DataFrame, value_col: str | None = None, count_col: str = "count") -> DataFrame:
+    """``hex, fill_color, tooltip`` from a coloured hex table.
+
+    The shown fraction is ``value_col``, by default ``pct`` or, failing that,
+    ``pct_pos``.
+    """
     require_fill_color(df)
+    if value_col is None:
+        value_col = "pct" if "pct" in df.columns else "pct_pos"
     lead, sep, tail = HEX_TOOLTIP
     tip = F.concat(F.lit(lead), number_text(F.col(value_col)), F.lit(sep), F.lit(tail), number_text(F.col(count_col)))
     return df.select("hex", "fill_color", tip.alias("tooltip"))

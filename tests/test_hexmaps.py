@@ -100,3 +100,8 @@ def test_point_layer(spark):
         ([-72.0, 25.0], "Roof score: 3"),
         ([-72.5, 25.0], "Roof score: null"),
     ]
+
+
+def test_hex_layer_takes_malady_maps(spark):
+    df = spark.createDataFrame([("a", 0.25, 12, [1, 2, 3])], "hex string, pct_pos double, count bigint, fill_color array<int>")
+    assert L.hex_layer(df).first().tooltip == "Fraction Low Roof Score: 0.25\nTotal Number of Properties 12"
