@@ -12,10 +12,12 @@ regular grid of square cells and joined on the cell key:
   across the grid rows (a window over each zone row), not from a test per
   cell;
 * each footprint (or point) goes to the cells its bounding box covers;
-* per matched (zone piece, footprint, cell) the exact test runs in Spark SQL
-  higher-order functions: any edges cross or touch, or a footprint anchor lies
-  inside the zone (walking from the cell corner with the even-odd rule, so
-  holes work), or a zone anchor lies inside the footprint;
+* per matched (zone piece, footprint, cell) the exact test decides: any
+  edges cross or touch, or a footprint anchor lies inside the zone (walking
+  from the cell corner with the even-odd rule, so holes work), or a zone
+  anchor lies inside the footprint. By default it runs vectorised with NumPy
+  on Arrow batches (:mod:`roofatlas.operators.exact_arrow`); ``exact="sql"``
+  runs the same test in Spark SQL higher-order functions, inside the JVM;
 * the per-cell answers are OR-ed per (zone, footprint id).
 
 Pieces are materialised once. They are broadcast only when their measured
@@ -29,12 +31,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from roofatlas.functions import geometry as G
+from roofatlas.operators import exact_arrow
 from roofatlas.session import materialize
 
+# Ship the vectorised test with the job, so that Python workers need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(exact_arrow)
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -248,6 +257,7 @@ def polygon_pairs(
     carry: list[str] | None = None,
     grid: Grid = DEFAULT_GRID,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    exact: str = "arrow",
 ) -> DataFrame:
     """All (zone, shape id) pairs whose closed polygonal sets intersect.
 
@@ -278,6 +288,21 @@ def polygon_pairs(
         & (F.col("zs") <= F.col("fn"))
         & (F.col("zn") >= F.col("fs"))
     )
+    cell_key = F.col("col") * F.lit(1 << 32) + F.col("row")
+    if exact == "arrow":
+        keep = ["gid", "zcta5ce10", id_col, *carry, "cell_key"]
+        slim = joined.select(
+            "gid", "zcta5ce10", id_col, *carry, cell_key.alias("cell_key"), "col", "row", "inside0",
+            "fw", "fs", "fe", "fn", "zedges", "fedges", "fanchors", "zanchors",
+        )
+        out_schema = StructType([slim.schema[c] for c in keep] + [StructField("hit", BooleanType())])
+        cell, ox, oy = grid.cell, grid.origin_x, grid.origin_y
+
+        def run(batches):
+            return exact_arrow.hits_of_batches(batches, keep, cell, ox, oy)
+
+        tested = slim.mapInArrow(run, out_schema)
+        return _pairs_from_tested(tested, id_col, carry)
     joined = joined.withColumn("x0", grid.x0(F.col("col"))).withColumn("y0", grid.y0(F.col("row")))
     near = (
         "filter(zedges, z -> greatest(z.x1, z.x2) >= fw AND least(z.x1, z.x2) <= fe "
@@ -292,8 +317,12 @@ def polygon_pairs(
         f"exists(zanchors, u -> u.x BETWEEN fw AND fe AND u.y BETWEEN fs AND fn AND {_in_footprint('u')})"
     )
     hit = F.expr(f"({edge_hit}) OR ({anchor_hit}) OR ({zone_anchor_hit})")
-    cell_key = F.col("col") * F.lit(1 << 32) + F.col("row")
     tested = joined.select("gid", "zcta5ce10", id_col, *carry, cell_key.alias("cell_key"), hit.alias("hit"))
+    return _pairs_from_tested(tested, id_col, carry)
+
+
+def _pairs_from_tested(tested: DataFrame, id_col: str, carry: list[str]) -> DataFrame:
+    """OR the per-cell answers per (zone, id) and count the id's copies."""
     # copies of one id meet the zone in the same cells, so rows / cells = copies
     pairs = (
         tested.groupBy("gid", "zcta5ce10", id_col)

@@ -18,10 +18,11 @@ def box(x0, y0, x1, y1):
     return [(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]
 
 
-def _pairs(spark, zones, shapes, grid):
+def _pairs(spark, zones, shapes, grid, exact="arrow"):
     zdf = spark.createDataFrame(zones, "gid bigint, zcta5ce10 string, geom string")
     sdf = spark.createDataFrame(shapes, "footprint_id bigint, geom string, predictions string")
-    pairs = Z.zone_footprint_pairs(zdf, sdf, grid)
+    pieces = SJ.zone_pieces(Z.usable_zones(zdf), grid)
+    pairs = SJ.polygon_pairs(pieces, Z.scored_footprints(sdf), "footprint_id", grid=grid, exact=exact)
     return {(r.gid, r.footprint_id): r.n_rows for r in pairs.collect()}
 
 
@@ -47,9 +48,10 @@ SHAPES = [
 ]
 
 
+@pytest.mark.parametrize("exact", ["arrow", "sql"])
 @pytest.mark.parametrize("cell", [0.02, 0.25, 1.0, 3.0])
-def test_closed_set_semantics_for_any_grid(spark, cell):
-    got = _pairs(spark, ZONES, SHAPES, SJ.Grid(cell=cell))
+def test_closed_set_semantics_for_any_grid(spark, cell, exact):
+    got = _pairs(spark, ZONES, SHAPES, SJ.Grid(cell=cell), exact)
     expected = {
         (1, 10): 1, (2, 10): 1,
         (2, 11): 1,
@@ -71,9 +73,12 @@ def test_points_inside_or_on_the_boundary(spark):
     assert got == [(1, 1), (2, 1), (2, 2), (3, 4), (6, 4)]
 
 
-def test_matches_jts_on_the_tables(spark, mid_dir):
+@pytest.mark.parametrize("exact", ["arrow", "sql"])
+def test_matches_jts_on_the_tables(spark, mid_dir, exact):
     t = Tables(spark, mid_dir)
-    got = {(r.gid, r.footprint_id) for r in Z.zone_footprint_pairs(t.zip_zones, t.footprints).collect()}
+    pieces = SJ.zone_pieces(Z.usable_zones(t.zip_zones))
+    pairs = SJ.polygon_pairs(pieces, Z.scored_footprints(t.footprints), "footprint_id", exact=exact)
+    got = {(r.gid, r.footprint_id) for r in pairs.collect()}
     oracle = JtsOracle(spark)
     want = oracle.pairs(
         [(r.gid, r.geom) for r in t.zip_zones.collect()],
