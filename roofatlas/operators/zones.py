@@ -93,9 +93,15 @@ def stats_from_pairs(pairs: DataFrame) -> DataFrame:
     return finalize(accumulate(pairs))
 
 
-def zone_totals(zones: DataFrame, footprints: DataFrame, grid: SJ.Grid = SJ.DEFAULT_GRID) -> DataFrame:
-    """Additive totals for every zone met by at least one footprint row."""
-    return accumulate(zone_footprint_pairs(zones, footprints, grid))
+def zone_totals(
+    zones: DataFrame, footprints: DataFrame, grid: SJ.Grid = SJ.DEFAULT_GRID, pieces=None
+) -> DataFrame:
+    """Additive totals for every zone met by at least one footprint row.
+
+    ``pieces`` (from :func:`spatial_join.prepare`) lets several batches of
+    footprints share one cut of the zones.
+    """
+    return accumulate(zone_footprint_pairs(zones, footprints, grid, pieces))
 
 
 def zone_scores(zones: DataFrame, footprints: DataFrame, grid: SJ.Grid = SJ.DEFAULT_GRID) -> DataFrame:
