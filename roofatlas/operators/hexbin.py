@@ -1,6 +1,6 @@
 """Hex maps: counts per H3 cell, conditional shares, support filter, colour.
 
-The reference order is: filter by support, round, clamp, scale, colour.
+The order is: filter by support, round, clamp, scale, colour.
 Counts are non-NULL ids (a property seen twice counts twice), and every share
 is computed in one conditional aggregate, so each map is one pass over its
 rows with a map-side partial aggregate before the shuffle on the cell.
