@@ -36,8 +36,7 @@ def safe_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """All documents with their token ids and the text that these decode to."""
-    coded = docs.withColumn("ids", bpe.encode(F.col("text")))
-    return coded.withColumn("decoded", bpe.decode(F.col("ids")))
+    return docs.withColumn("tokens", bpe.encode_and_decode(F.col("text")))
 
 
 STAGES = [

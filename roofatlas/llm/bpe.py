@@ -31,7 +31,7 @@ from roofatlas.llm import tables
 
 NEVER = 1 << 60
 #: Words kept by one task between batches; beyond it the store starts anew.
-MAX_WORDS_KEPT = 600_000
+MAX_WORDS_KEPT = 400_000
 #: Unicode white space, the characters that separate words.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 
@@ -200,17 +200,29 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, ws)) for ws in split]
 
 
-def parts(array: pa.Array, most_bytes: int = 4 << 20) -> Iterator[list]:
-    """The values of a text column, a few megabytes at a time."""
-    held: list = []
-    size = 0
-    for value in array:
-        held.append(value.as_py())
-        size += len(held[-1] or "")
-        if size >= most_bytes:
-            yield held
-            held, size = [], 0
-    yield held
+class Decoder:
+    """Texts of token ids. A tokenizer file without a decoder, as this one,
+    gives the tokens as they stand in the vocabulary, joined by one space."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        self.token = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+    def decode(self, ids: Iterable[int]) -> str:
+        return " ".join(map(self.token.__getitem__, ids))
+
+
+def parts(array: pa.Array, most: int = 500) -> Iterator[list[str | None]]:
+    """The values of a text column, some at a time."""
+    for k in range(0, len(array), most):
+        yield array.slice(k, most).to_pylist()
+
+
+def lists_of(rows: list[bytes]) -> pa.Array:
+    """Packed ids as an Arrow column of lists."""
+    ends = np.cumsum([0] + [len(r) // 4 for r in rows], dtype="int64").astype("int32")
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
 
 def encode(text: Column, path: str | None = None) -> Column:
@@ -221,38 +233,46 @@ def encode(text: Column, path: str | None = None) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(path)
         for batch in batches:
-            rows = [row for part in parts(batch) for row in encoder.encode(part)]
-            ends = np.cumsum([0] + [len(r) // 4 for r in rows], dtype="int64").astype("int32")
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+            yield lists_of([row for part in parts(batch) for row in encoder.encode(part)])
 
     return ids(text)
 
 
 def decode(ids: Column, path: str | None = None) -> Column:
-    """Text of a column of token ids.
-
-    The tokenizer file names no decoder; then a text is its tokens as they
-    stand in the vocabulary, joined by one space.
-    """
+    """Text of a column of token ids."""
     path = path or tokenizer_file()
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        token = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        decoder = Decoder(path)
         for batch in batches:
-            flat, ends = batch.flatten().to_numpy(zero_copy_only=False), np.cumsum([0] + [len(x or ()) for x in batch])
-            yield pa.array([" ".join(map(token.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.string())
+            yield pa.array([decoder.decode(x.as_py() or ()) for x in batch], pa.string())
 
     return texts(ids)
 
 
+def encode_and_decode(text: Column, path: str | None = None) -> Column:
+    """Struct of ``ids`` and the text ``decoded`` from them, in one pass."""
+    path = path or tokenizer_file()
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(path), Decoder(path)
+        for batch in batches:
+            rows, texts = [], []
+            for part in parts(batch):
+                packed = encoder.encode(part)
+                rows += packed
+                texts.append(pa.array([decoder.decode(array("i", ids)) for ids in packed], pa.string()))
+            yield pa.StructArray.from_arrays([lists_of(rows), pa.concat_arrays([pa.array([], pa.string()), *texts])], ["ids", "decoded"])
+
+    return both(text)
+
+
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's token count, and digests of its ids and decoded text."""
     docs = tables.read(spark, base, "documents")
-    ids = docs.select("doc_id", encode(F.col("text")).alias("ids"))
-    both = ids.select("doc_id", "ids", decode(F.col("ids")).alias("decoded"))
+    both = docs.select("doc_id", encode_and_decode(F.col("text")).alias("coded")).select("doc_id", "coded.*")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
