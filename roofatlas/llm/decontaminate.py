@@ -6,10 +6,11 @@ holds a seed, the item is aligned with the words around it by Smith-Waterman
 that the item could reach. So a copy with some words changed, left out or added
 still scores high, while a common phrase alone does not.
 
-How rare is told from the corpus itself: seeds of an item are the n-grams found
-in no more than ``RARE_TIMES`` times as many texts as its median n-gram. At
-least half of an item's n-grams are therefore seeds, also of an item that a
-third of all texts has copied.
+How rare is told from the corpus itself: an item's n-gram is rare if it is found
+in no more than ``RARE_TIMES`` times as many texts as the median of those of the
+item that are found at all. So an item that a third of all texts has copied has
+rare n-grams too. One rare n-gram is a seed; of the others it takes two that lie
+as near to each other as in the item, which a chance phrase seldom brings.
 
 The items, not the texts, are cut into blocks of bounded size, and each block is
 sent to the tasks that scan the texts. Texts are never shuffled.
@@ -65,8 +66,8 @@ def alignment(item: list[str], passage: list[str]) -> float:
 class Seeds:
     """Seeds of a block of items, and the search for the items in a text."""
 
-    def __init__(self, items: dict[int, list[str]], seeds: dict[tuple[str, ...], list[tuple[int, int]]], n: int):
-        self.items, self.seeds, self.n = items, seeds, n
+    def __init__(self, items: dict[int, list[str]], seeds: dict[tuple[str, ...], list[tuple[int, int, int]]], n: int):
+        self.items, self.seeds, self.n = items, seeds, n  # per n-gram: item, place, and 2 if rare, else 1
 
     def search(self, text: str | None, least: float) -> list[tuple[int, float]]:
         """Items found in the text with their scores, best alignment each."""
@@ -74,31 +75,30 @@ class Seeds:
         met = self.seeds.keys() & set(grams_of(words, self.n))
         if not met:
             return []
-        starts = defaultdict(set)
+        starts = defaultdict(list)
         for at, gram in enumerate(grams_of(words, self.n)):
             if gram in met:
-                for item, offset in self.seeds[gram]:
-                    starts[item].add(at - offset)
+                for item, offset, weight in self.seeds[gram]:
+                    starts[item].append((at - offset, weight))
         found = []
         for item, at in starts.items():
-            own = self.items[item]
-            size, best = len(own), 0.0
-            if any(k >= 0 and words[k : k + size] == own for k in at):
-                best = 1.0  # what the alignment of an exact copy scores
-            else:
-                end = None
-                for k in sorted(at):  # overlapping windows are one
-                    lo, hi = max(0, k - size // 2), k + size + size // 2
-                    if end is None or lo > end:
-                        if end is not None:
-                            best = max(best, alignment(own, words[begin:end]))
-                        begin = lo
-                    end = hi
-                best = max(best, alignment(own, words[begin:end]))
-            if best >= least:
+            if sum(weight for _, weight in at) > 1 and (best := self.best(self.items[item], words, sorted(at))) >= least:
                 found.append((item, best))
         return sorted(found)
 
+    def best(self, item: list[str], words: list[str], starts: list[tuple[int, int]]) -> float:
+        """Best alignment of an item around the places where it may start."""
+        size, windows = len(item), []
+        for k, weight in starts:
+            if k >= 0 and words[k : k + size] == item:
+                return 1.0  # what the alignment of an exact copy scores
+            lo, hi = max(0, k - size // 2), k + size + size // 2
+            if windows and lo <= windows[-1][1]:  # overlapping windows are one
+                windows[-1][1:] = hi, windows[-1][2] + weight
+            else:
+                windows.append([lo, hi, weight])
+        return max([alignment(item, words[lo:hi]) for lo, hi, weight in windows if weight > 1], default=0.0)
+
 
 def item_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[dict[int, list[str]]]:
     """The distinct items with their words, in blocks of about ``block_words`` words."""
@@ -111,7 +111,7 @@ def item_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterato
 
 
 def seeds_of(docs: DataFrame, items: dict[int, list[str]], n: int = SEED_WORDS) -> Seeds:
-    """The items' n-grams that are rare in the texts, counted over all of them."""
+    """The items' n-grams that the texts hold, weighted by a count over all texts."""
     places = defaultdict(list)
     for item, words in items.items():
         for at, gram in enumerate(grams_of(words, n)):
@@ -130,10 +130,11 @@ def seeds_of(docs: DataFrame, items: dict[int, list[str]], n: int = SEED_WORDS)
     seeds = defaultdict(list)
     for item, words in items.items():
         grams = [*grams_of(words, n)]
-        most = RARE_TIMES * np.median([texts.get(number[g], 0) for g in grams]) if grams else 0
+        seen = [texts[number[g]] for g in grams if number[g] in texts]
+        most = RARE_TIMES * np.median(seen) if seen else 0
         for at, gram in enumerate(grams):
-            if texts.get(number[gram], 0) <= most:
-                seeds[gram].append((item, at))
+            if number[gram] in texts:
+                seeds[gram].append((item, at, 1 + (texts[number[gram]] <= most)))
     return Seeds(items, dict(seeds), n)
 
 
