@@ -174,7 +174,7 @@ class Encoder:
     def pieces(self, words: list[str]) -> dict[str, list[str]]:
         """The pieces into which the tokenizer splits each word, in one call for all."""
         text = self.normalize(" ".join(words))
-        clean = text.split(" ")
+        clean = text.split(" ") if words else []
         if len(clean) != len(words):
             raise ValueError("the tokenizer's normalizer must keep words apart")
         found: dict[str, list[str]] = {w: [] for w in words}

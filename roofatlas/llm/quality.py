@@ -156,7 +156,7 @@ def score(text: Column, model: tuple[np.ndarray, float]) -> Column:
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        rows = [t.as_py() or "" for t in texts]
+        rows = (t.as_py() or "" for t in texts)
         return pa.array([float(1 / (1 + np.exp(-np.clip(features_of(t) @ weights + bias, -30, 30)))) if t.strip() else 0.0 for t in rows], pa.float64())
 
     return scores(text)
