@@ -31,7 +31,7 @@ from roofatlas.llm import tables
 
 NEVER = 1 << 60
 #: Words kept by one task between batches; beyond it the store starts anew.
-MAX_WORDS_KEPT = 400_000
+MAX_WORDS_KEPT = 200_000
 #: Unicode white space, the characters that separate words.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 
@@ -157,7 +157,9 @@ class Encoder:
 
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        library = Tokenizer.from_file(path)
+        # the library only cleans and splits words here, so it gets no vocabulary
+        bare = {"added_tokens": [], "model": spec["model"] | {"vocab": {}, "merges": []}}
+        library = Tokenizer.from_str(json.dumps(spec | bare))
         self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.merges = Merges(spec["model"])
         self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in spec["added_tokens"]}

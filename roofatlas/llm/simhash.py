@@ -36,7 +36,7 @@ SHINGLE_WORDS = 3
 RADIUS = 2
 SEED = 42
 #: (query, node) pairs that a tree search holds at once.
-MOST_PAIRS = 1 << 20
+MOST_PAIRS = 1 << 18
 
 
 def simhash(text: str, size: int) -> int:
