@@ -23,7 +23,7 @@ def zone_files(listing: DataFrame) -> DataFrame:
     """``gid, zip_part, n_lines`` of every listed per-zone CSV file."""
     gid_text = F.regexp_extract("path", _FILE_NAME, 1)
     return listing.select(
-        F.when(gid_text != "", gid_text.cast("decimal(38,0)")).alias("gid_wide"),
+        F.when(gid_text != "", gid_text.try_cast("decimal(38,0)")).alias("gid_wide"),
         F.regexp_extract("path", _FILE_NAME, 2).alias("zip_part"),
         "n_lines",
     ).where(F.col("gid_wide").isNotNull() & (F.col("gid_wide") <= F.lit(9223372036854775807))).select(

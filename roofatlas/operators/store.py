@@ -48,7 +48,9 @@ class ZoneStore:
     def _read(self, path: str, schema: str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def totals(self) -> DataFrame:
@@ -71,7 +73,7 @@ class ZoneStore:
         touched = materialize(
             computed_zones.select("gid", "zcta5ce10").distinct().withColumn("region", region_of(F.col("zcta5ce10")))
         )
-        self._write(touched, totals, add=False)
+        self._write(touched, materialize(totals.select(*ACC_COLUMNS)), add=False)
 
     def add(self, batch_totals: DataFrame) -> None:
         """Add the totals of new footprint rows to the stored totals."""
@@ -82,7 +84,7 @@ class ZoneStore:
     def _write(self, touched: DataFrame, totals: DataFrame, add: bool) -> None:
         regions = touched.select("region").distinct()
         old = self._read(self.totals_path, TOTALS_SCHEMA).where(F.col("gid").isNotNull())
-        in_regions = old.join(F.broadcast(regions), "region", "left_semi")
+        in_regions = old.join(regions, "region", "left_semi")
         if add:
             merged_acc = combine(in_regions, totals)
         else:
@@ -96,7 +98,7 @@ class ZoneStore:
             "gid", "zcta5ce10", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "region"
         )
         old_m = self._read(self.manifest_path, MANIFEST_SCHEMA).where(F.col("gid").isNotNull())
-        kept_m = old_m.join(F.broadcast(regions), "region", "left_semi").join(touched.select("gid"), "gid", "left_anti")
+        kept_m = old_m.join(regions, "region", "left_semi").join(touched.select("gid"), "gid", "left_anti")
         merged_m = kept_m.select(*MANIFEST_COLUMNS, "region").unionByName(entries)
         self._overwrite(self._with_markers(merged_m, regions, MANIFEST_SCHEMA), self.manifest_path)
 

@@ -102,7 +102,6 @@ def repair_until_complete(
     listing: DataFrame,
     store: ZoneStore,
     prefixes,
-    max_rounds: int = 100,
 ) -> tuple[DataFrame, list[int]]:
     """Repeat repair rounds until a round has nothing new to compute.
 
@@ -120,7 +119,7 @@ def repair_until_complete(
     attempted = spark_empty_gids(zones)
     rounds = []
     current = listing
-    for _ in range(max_rounds):
+    while True:
         files = R.zone_files(current)
         complete = files.where(F.col("n_lines") >= 2).select("gid").distinct()
         asked = in_prefixes.join(complete, "gid", "left_anti").join(attempted, "gid", "left_anti")

@@ -23,7 +23,7 @@ def work_dir(spark: SparkSession) -> str:
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if master != "local" and not master.startswith("local["):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder before running on a cluster"
             )
