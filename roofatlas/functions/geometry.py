@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HEADER_SCHEMA = "struct<type:string,coordinates:string>"
+from roofatlas.functions.json_values import strict_json
+
+HEADER_SCHEMA = "struct<type:string>"
 POLYGON_SCHEMA = "array<array<array<double>>>"
 MULTIPOLYGON_SCHEMA = "array<array<array<array<double>>>>"
 
@@ -38,8 +40,8 @@ def _parts_ok(m: Column) -> Column:
 
 
 def parse_header(text: Column) -> Column:
-    """``struct<type, coordinates>`` with the coordinates kept as JSON text."""
-    return F.from_json(text, HEADER_SCHEMA)
+    """``struct<type>`` of a GeoJSON text, or NULL if it is not JSON."""
+    return strict_json(text, HEADER_SCHEMA)
 
 
 def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -63,9 +65,9 @@ def with_parts(df: DataFrame, text_col: str, out: str = "parts", type_col: str |
     h, m = f"_{out}_header", f"_{out}_multi"
     staged = evaluate_once(df, parse_header(F.col(text_col)), h)
     gtype = F.col(h).getField("type")
-    coords = F.col(h).getField("coordinates")
-    multi = F.when(gtype == "Polygon", F.array(F.from_json(coords, POLYGON_SCHEMA))).when(
-        gtype == "MultiPolygon", F.from_json(coords, MULTIPOLYGON_SCHEMA)
+    coords = lambda schema: strict_json(F.col(text_col), f"struct<coordinates:{schema}>")["coordinates"]
+    multi = F.when(gtype == "Polygon", F.array(coords(POLYGON_SCHEMA))).when(
+        gtype == "MultiPolygon", coords(MULTIPOLYGON_SCHEMA)
     )
     staged = evaluate_once(staged, multi, m)
     ok = F.col(m).isNotNull() & ~F.exists(F.col(m), lambda p: p.isNull()) & _parts_ok(F.col(m))

@@ -20,22 +20,32 @@ BAND_EDGES = (0.6, 0.74, 0.83, 0.94)
 BAND_TOP = 1.0
 
 
-def number_at(doc: Column, path: str) -> Column:
-    """The number at a literal JSON path of ``doc`` as a double, or NULL."""
-    text = F.get_json_object(doc, path)
-    # an object or array comes back as its JSON text and fails the pattern
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def strict_json(doc: Column, schema: str) -> Column:
+    """``doc`` read as ``schema``, or NULL unless the whole text is one JSON value.
+
+    Read alone, a value ends at its closing brace and what follows is ignored.
+    As the only element of an array it has to be followed by the array's end.
+    """
+    array = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), f"array<{schema}>", STRICT)
+    return F.get(F.transform(F.array(array), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
+
+
+def decimal_number(text: Column) -> Column:
+    """A decimal number given as text; objects and arrays come as JSON text and give NULL."""
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
 def key_number(doc: Column, key: Column) -> Column:
     """The number under a top-level key, given per row, of a JSON object."""
-    text = F.call_function("get_json_object", doc, F.concat(F.lit("$."), key))
-    return F.when(key.isNotNull() & text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return decimal_number(F.try_element_at(strict_json(doc, "map<string,string>"), key))
 
 
 def model_score(predictions: Column) -> Column:
     """``predictions.score.value`` as a double, or NULL."""
-    return number_at(predictions, "$.score.value")
+    return decimal_number(strict_json(predictions, "struct<score:struct<value:string>>")["score"]["value"])
 
 
 def score_band(score: Column) -> Column:
@@ -56,7 +66,9 @@ def score_form(predictions: Column) -> Column:
     One of null_predictions, not_json, no_score, null_value, quoted_number,
     other_value, number.
     """
-    doc = F.try_parse_json(predictions)
+    alone = F.try_parse_json(F.concat(F.lit("["), predictions, F.lit("]")))
+    one = F.try_variant_get(alone, "$[1]", "variant").isNull()
+    doc = F.when(one, F.try_variant_get(alone, "$[0]", "variant"))
     root_type = F.schema_of_variant(doc)
     value = F.try_variant_get(doc, "$.score.value", "variant")
     value_type = F.schema_of_variant(value)

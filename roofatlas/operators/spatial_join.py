@@ -228,6 +228,7 @@ class PreparedPieces:
 
     df: DataFrame
     size_bytes: int
+    cells: tuple[int, int, int, int] | None = None  # first and last column, first and last row
 
     def for_join(self, broadcast_bytes: int) -> DataFrame:
         return F.broadcast(self.df) if self.size_bytes <= broadcast_bytes else self.df
@@ -241,8 +242,19 @@ def prepare(pieces) -> PreparedPieces:
     stats = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.size("zedges") + F.size("zanchors")), F.lit(0)).alias("items"),
+        F.min("col"), F.max("col"), F.min("row"), F.max("row"),
     ).first()
-    return PreparedPieces(df, int(stats["n"]) * 96 + int(stats["items"]) * 40)
+    return PreparedPieces(df, int(stats["n"]) * 96 + int(stats["items"]) * 40, tuple(stats[2:]) if stats["n"] else None)
+
+
+def _covered(low: Column, high: Column, first: int, last: int, start, number) -> Column:
+    """Grid columns (or rows) from ``low`` to ``high`` that the zones cover, or NULL.
+
+    A shape may be wider than the world; its cells outside all zones meet none.
+    """
+    begin, end = start(F.lit(first)), start(F.lit(last + 1))
+    inside = lambda x: F.least(F.greatest(x, begin), end)
+    return F.when((high >= begin) & (low <= end), F.sequence(number(inside(low)), number(inside(high))))
 
 
 def _sized_for_join(pieces, broadcast_bytes: int) -> DataFrame:
@@ -279,9 +291,11 @@ def polygon_pairs(
         ),
         "_f",
     ).select(id_col, *carry, "_f.*")
-    s = s.withColumn("col", F.explode(F.sequence(grid.col(F.col("fw")), grid.col(F.col("fe"))))).withColumn(
-        "row", F.explode(F.sequence(grid.row(F.col("fs")), grid.row(F.col("fn"))))
-    )
+    pieces = prepare(pieces)
+    first_col, last_col, first_row, last_row = pieces.cells or (0, 0, 0, 0)
+    s = s.withColumn(
+        "col", F.explode(_covered(F.col("fw"), F.col("fe"), first_col, last_col, grid.x0, grid.col))
+    ).withColumn("row", F.explode(_covered(F.col("fs"), F.col("fn"), first_row, last_row, grid.y0, grid.row)))
     joined = s.join(_sized_for_join(pieces, broadcast_bytes), ["col", "row"]).where(
         (F.col("zw") <= F.col("fe"))
         & (F.col("ze") >= F.col("fw"))

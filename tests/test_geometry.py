@@ -3,6 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from roofatlas.functions import geometry as G
+from roofatlas.functions import json_values as J
 
 SQUARE = [[[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]]
 
@@ -57,3 +58,37 @@ def test_edges_and_anchors(spark):
     assert len(row.e) == 4
     assert (row.e[0].x1, row.e[0].y1, row.e[0].x2, row.e[0].y2) == (0.0, 0.0, 1.0, 0.0)
     assert [(a.x, a.y) for a in row.a] == [(0.0, 0.0)]
+
+
+def test_text_that_is_not_json_is_no_shape(spark):
+    good = json.dumps({"type": "Polygon", "coordinates": SQUARE})
+    bad = [
+        good + " x",
+        good + "," + good,
+        good.replace('"', "'"),
+        good.replace("[1, 1]", "[NaN, 1]"),
+        good.replace("[1, 1]", '["NaN", 1]'),
+        json.dumps({"type": "Polygon", "coordinates": json.dumps(SQUARE)}),
+        good[:-1],
+        "",
+    ]
+    assert [r.is_valid for r in _parse(spark, [good, *bad])] == [True] + [False] * len(bad)
+
+
+def test_scores_are_read_from_json_only(spark):
+    texts = {
+        '{"score": {"value": 0.5}}': (0.5, "number"),
+        ' {"a": [1], "score": {"value": "0.25", "b": 1}} ': (0.25, "quoted_number"),
+        '{"score": {"value": 0.5}} x': (None, "not_json"),
+        "{'score': {'value': 0.5}}": (None, "not_json"),
+        '{"score": {"value": 0.5}},{}': (None, "not_json"),
+        '{"score": {"value": null}}': (None, "null_value"),
+        '{"score": {"value": [1]}}': (None, "other_value"),
+        '{"score": 1}': (None, "no_score"),
+        "{}": (None, "no_score"),
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "p string")
+    rows = df.select("p", J.model_score(F.col("p")).alias("s"), J.score_form(F.col("p")).alias("f")).collect()
+    assert {r.p: (r.s, r.f) for r in rows} == texts
+    areas = spark.createDataFrame([('{"a": 2, "b": "3.5"}', "b"), ('{"a": 2}', "b"), ('{"a": 2} x', "a"), ('{"a": 2}', None)], "d string, k string")
+    assert [r[0] for r in areas.select(J.key_number(F.col("d"), F.col("k"))).collect()] == [3.5, None, None, None]

@@ -92,3 +92,10 @@ def test_no_nested_loop_join_in_plan(spark, small_dir):
     plan = Z.zone_footprint_pairs(t.zip_zones, t.footprints)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan
     assert "Cartesian" not in plan
+
+
+@pytest.mark.parametrize("exact", ["arrow", "sql"])
+def test_shapes_wider_than_the_world(spark, exact):
+    wide = [(50, poly(box(-1e9, -1e9, 1e9, 1e9)), None), (51, poly(box(1e9, 0, 2e9, 1)), None), (52, poly(box(-1e300, 0.1, 0.1, 0.2)), None)]
+    found = _pairs(spark, ZONES, wide, SJ.Grid(cell=0.25), exact)
+    assert set(found) == {(1, 50), (2, 50), (3, 50), (4, 50), (1, 52)}
