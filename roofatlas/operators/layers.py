@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roofatlas.functions.color import require_fill_color
 
 HEX_TOOLTIP = ("Fraction Low Roof Score: ", "\n", "Total Number of Properties ")
+MALADY_TOOLTIP = ("Fraction Positive: ", "\n", "Count ")
 POINT_TOOLTIP = "Roof score: "
 
 
@@ -25,18 +26,25 @@ def number_text(x: Column) -> Column:
     return F.when(integral, d.cast("long").cast("string")).otherwise(text)
 
 
-def hex_layer(df: DataFrame, value_col: str | None = None, count_col: str = "count") -> DataFrame:
-    """``hex, fill_color, tooltip`` from a coloured hex table.
+def hex_layer(
+    df: DataFrame,
+    value_col: str | None = None,
+    count_col: str = "count",
+    text: tuple[str, str, str] | None = None,
+    keys: tuple[str, ...] = (),
+) -> DataFrame:
+    """``hex, fill_color, tooltip`` from a coloured hex table, after its ``keys``.
 
     The shown fraction is ``value_col``, by default ``pct`` or, failing that,
-    ``pct_pos``.
+    ``pct_pos``. ``text`` stands before, between and after the fraction; by
+    default a malady map (``pct_pos``) has its own.
     """
     require_fill_color(df)
     if value_col is None:
         value_col = "pct" if "pct" in df.columns else "pct_pos"
-    lead, sep, tail = HEX_TOOLTIP
+    lead, sep, tail = text or (MALADY_TOOLTIP if value_col == "pct_pos" else HEX_TOOLTIP)
     tip = F.concat(F.lit(lead), number_text(F.col(value_col)), F.lit(sep), F.lit(tail), number_text(F.col(count_col)))
-    return df.select("hex", "fill_color", tip.alias("tooltip"))
+    return df.select(*keys, "hex", "fill_color", tip.alias("tooltip"))
 
 
 def point_layer(df: DataFrame) -> DataFrame:

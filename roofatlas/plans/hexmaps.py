@@ -11,6 +11,7 @@ from roofatlas.functions import hexcell as HC
 from roofatlas.functions import json_values as J
 from roofatlas.operators import hexbin as HB
 from roofatlas.operators import layers as L
+from roofatlas.operators import zones as Z
 from roofatlas.session import materialize, scratch_path
 from roofatlas.sources.sinks import write_json_array
 from roofatlas.sources.tables import Tables
@@ -174,6 +175,27 @@ def hex_footprint_scores(spark: SparkSession, tables_dir: str, resolution: int =
     )
 
 
+def hex_zone_crosswalk(spark: SparkSession, tables_dir: str, resolution: int = 6) -> DataFrame:
+    """Share of each cell's footprint rows that meet each zone, to move hex maps onto zones."""
+    t = Tables(spark, tables_dir)
+    box = G.bbox(F.col("parts"))
+    centres = Z.scored_footprints(t.footprints).select(
+        "footprint_id", ((box["south"] + box["north"]) / 2).alias("lat"), ((box["west"] + box["east"]) / 2).alias("lng")
+    )
+    placed = materialize(HB.with_cell(centres, "lat", "lng", resolution).select("footprint_id", "cell"))
+    totals = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("hex_footprints"))
+    pairs = Z.zone_footprint_pairs(t.zip_zones, t.footprints).select("gid", "zcta5ce10", "footprint_id")
+    met = placed.join(pairs, "footprint_id").groupBy("cell", "gid", "zcta5ce10").agg(F.count(F.lit(1)).alias("footprints"))
+    return met.join(totals, "cell").select(
+        HC.cell_text(F.col("cell")).alias("hex"),
+        "gid",
+        "zcta5ce10",
+        "footprints",
+        "hex_footprints",
+        (F.col("footprints") / F.col("hex_footprints")).alias("share"),
+    )
+
+
 def low_score_hexmap(
     spark: SparkSession,
     tables_dir: str,

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from roofatlas.functions import hexcell as HC
 from roofatlas.operators import annotations as A
 from roofatlas.operators import hexbin as HB
+from roofatlas.operators import layers as L
 from roofatlas.operators import spatial_join as SJ
 from roofatlas.operators import zones as Z
 from roofatlas.session import materialize, scratch_path
-from roofatlas.sources.sinks import write_json_array
+from roofatlas.sources.sinks import write_json_array, write_json_documents
 from roofatlas.sources.tables import Tables, read_json_array
 
 DEFAULT_CLASSIFIER = 101
@@ -102,6 +103,20 @@ def classifier_hexmaps(spark: SparkSession, tables_dir: str, support: int = HB.D
     return HB.share_map(counts, "pct_pos", "viridis", None, None, support, ["vision_classifier_id", "malady"])
 
 
+def malady_map_release(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Map layers of all classifiers' malady maps, each also written as one JSON array.
+
+    Documents go to ``{out_dir}/vision_classifier_id=value/``.
+    """
+    layer = materialize(L.hex_layer(classifier_hexmaps(spark, tables_dir), keys=("vision_classifier_id", "malady")))
+    record = F.to_json(F.struct("hex", "fill_color", "tooltip")).alias("record")
+    documents = layer.select("vision_classifier_id", "hex", record)
+    write_json_documents(
+        documents, out_dir or scratch_path(spark, "malady_layers"), "record", "hex", "vision_classifier_id"
+    )
+    return layer
+
+
 def malady_area_counts(
     spark: SparkSession, tables_dir: str, classifier: int = DEFAULT_CLASSIFIER, out_dir: str | None = None
 ) -> DataFrame:

@@ -104,4 +104,4 @@ def test_point_layer(spark):
 
 def test_hex_layer_takes_malady_maps(spark):
     df = spark.createDataFrame([("a", 0.25, 12, [1, 2, 3])], "hex string, pct_pos double, count bigint, fill_color array<int>")
-    assert L.hex_layer(df).first().tooltip == "Fraction Low Roof Score: 0.25\nTotal Number of Properties 12"
+    assert L.hex_layer(df).first().tooltip == "Fraction Positive: 0.25\nCount 12"
