@@ -9,8 +9,8 @@ the scorer then judges every text, also where the heuristics disagree or have
 no opinion.
 
 Counts cover all texts. There are at most 3 to the power of the number of
-heuristics patterns, which bounds what reaches the driver. ``SAMPLE`` texts,
-chosen by a hash of their content, train the scorer.
+heuristics patterns, which bounds what reaches the driver. About ``SAMPLE`` distinct
+texts, chosen by a hash of their content, train the scorer.
 
 Defined results: null, empty and blank texts score 0 and are bad. Where no bad
 texts or no good ones are found, the scorer follows the heuristics' majority.
@@ -137,6 +137,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
     posterior = {tuple(p): g for p, g in zip(patterns.tolist(), estimate(patterns, counts).tolist())}
     span = 1 << 30
     chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(span)) < int(span * min(1, sample / counts.sum())))
+    chosen = chosen.select("text").distinct()  # however many rows share a text, it is one example
 
     @F.arrow_udf("struct<good: double, features: binary>")
     def label(texts: pa.Array) -> pa.Array:
