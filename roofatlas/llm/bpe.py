@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from roofatlas.llm import tables
 
 NEVER = 1 << 60
-#: Words kept by one task between batches; beyond it the store starts anew.
-MAX_WORDS_KEPT = 200_000
+#: Words kept by one task between batches; beyond it, the store starts anew.
+MAX_WORDS_KEPT = 100_000
 #: Unicode white space, the characters that separate words.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 
@@ -235,7 +235,8 @@ def encode(text: Column, path: str | None = None) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(path)
         for batch in batches:
-            yield lists_of([row for part in parts(batch) for row in encoder.encode(part)])
+            for part in parts(batch):
+                yield lists_of(encoder.encode(part))
 
     return ids(text)
 
@@ -261,12 +262,10 @@ def encode_and_decode(text: Column, path: str | None = None) -> Column:
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = Encoder(path), Decoder(path)
         for batch in batches:
-            rows, texts = [], []
-            for part in parts(batch):
+            for part in parts(batch):  # each leaves the task's memory before the next one
                 packed = encoder.encode(part)
-                rows += packed
-                texts.append(pa.array([decoder.decode(array("i", ids)) for ids in packed], pa.string()))
-            yield pa.StructArray.from_arrays([lists_of(rows), pa.concat_arrays([pa.array([], pa.string()), *texts])], ["ids", "decoded"])
+                texts = pa.array([decoder.decode(array("i", ids)) for ids in packed], pa.string())
+                yield pa.StructArray.from_arrays([lists_of(packed), texts], ["ids", "decoded"])
 
     return both(text)
 
