@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from roofatlas.llm import tables
 
 NEVER = 1 << 60
-#: Words kept by one task between batches; beyond it, the store starts anew.
+#: Words kept by one task between batches; beyond it, those not met lately go.
 MAX_WORDS_KEPT = 100_000
 #: Unicode white space, the characters that separate words.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
@@ -165,6 +165,7 @@ class Encoder:
         self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in spec["added_tokens"]}
         self.special_at = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words not met since ``known`` was last full
 
     def words(self, text: str) -> list[str]:
         """The text cut at white space; special tokens are words of their own."""
@@ -191,10 +192,11 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         split = [self.words(t or "") for t in texts]
+        if len(self.known) > MAX_WORDS_KEPT // 2:
+            self.older, self.known = self.known, {}
         new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > MAX_WORDS_KEPT:
-            self.known = {}
-            new = set().union(*split)
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        new.difference_update(self.older)
         pieces = self.pieces([w for w in new if w not in self.special])
         packed = self.merges.encode_words({p for ps in pieces.values() for p in ps})
         self.known.update((w, b"".join(packed[p] for p in ps)) for w, ps in pieces.items())
