@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofatlas.functions import hexcell as HC
+from roofatlas.functions import json_values as J
 from roofatlas.operators import annotations as A
 from roofatlas.operators import hexbin as HB
 from roofatlas.operators import layers as L
 from roofatlas.operators import spatial_join as SJ
 from roofatlas.operators import zones as Z
+from roofatlas.plans.hexmaps import hex_zone_crosswalk
 from roofatlas.session import materialize, scratch_path
 from roofatlas.sources.sinks import write_json_array, write_json_documents
 from roofatlas.sources.tables import Tables, read_json_array
@@ -38,11 +40,10 @@ def annotation_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def annotation_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The malady area each annotation's own classifier measures."""
     t = Tables(spark, tables_dir)
-    one = t.annotations.groupBy("id").agg(
-        F.first("vision_classifier_id").alias("vision_classifier_id"), F.first("data_points").alias("data_points")
+    rows = A.with_area(t.annotations, _maladies(t), "left")
+    return rows.groupBy("id", "vision_classifier_id", "malady").agg(
+        F.first("area").alias("area"), F.first("positive").alias("positive")
     )
-    rows = A.with_area(one, _maladies(t), "left")
-    return rows.select("id", "vision_classifier_id", "malady", "area", "positive")
 
 
 def duplicate_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,9 +185,8 @@ def zone_malady_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = SJ.zone_pieces(Z.usable_zones(t.zip_zones))
     hits = SJ.point_matches(pieces, rows, "longitude", "latitude")
     return (
-        hits.groupBy("gid", "vision_classifier_id")
+        hits.groupBy("gid", "zcta5ce10", "vision_classifier_id")
         .agg(
-            F.first("zcta5ce10").alias("zcta5ce10"),
             F.count(F.lit(1)).alias("annotations"),
             F.count(F.when(F.col("area") > 0, 1)).alias("positives"),
         )
@@ -201,6 +201,52 @@ def zone_malady_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def zone_malady_estimates(spark: SparkSession, tables_dir: str, support: int = HB.DEFAULT_SUPPORT) -> DataFrame:
+    """Malady shares of zones, moved over from the hex maps by the footprints they share.
+
+    ``coverage`` is the part of a zone's footprints that lies in mapped cells.
+    """
+    shared = materialize(hex_zone_crosswalk(spark, tables_dir).select("hex", "gid", "zcta5ce10", "footprints"))
+    totals = shared.groupBy("gid").agg(F.sum("footprints").alias("all_footprints"))
+    maps = classifier_hexmaps(spark, tables_dir, support).select("hex", "vision_classifier_id", "malady", "pct_pos")
+    mean = F.sum(F.col("pct_pos") * F.col("footprints")) / F.sum("footprints")
+    zones = shared.join(maps, "hex").groupBy("gid", "zcta5ce10", "vision_classifier_id", "malady").agg(
+        # rounding errors must not carry a mean past its own values
+        F.greatest(F.min("pct_pos"), F.least(F.max("pct_pos"), mean)).alias("pct_pos"),
+        F.sum("footprints").alias("footprints"),
+    )
+    return zones.join(totals, "gid").select(
+        "gid",
+        "zcta5ce10",
+        "vision_classifier_id",
+        "malady",
+        "pct_pos",
+        (F.col("footprints") / F.col("all_footprints")).alias("coverage"),
+    )
+
+
+def score_band_malady_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of labelled properties that show the malady, per classifier and score band.
+
+    A property's band is that of its lowest footprint score.
+    """
+    t = Tables(spark, tables_dir)
+    labelled = (
+        A.keyed_rows(t.annotations, t.gtu.where(F.col("property_id").isNotNull()), _maladies(t))
+        .groupBy("vision_classifier_id", "malady", "property_id")
+        .agg(F.max("positive").alias("positive"))
+    )
+    scores = t.footprints.select("property_id", J.model_score(F.col("predictions")).alias("score"))
+    lowest = scores.where(F.col("property_id").isNotNull()).groupBy("property_id").agg(F.min("score").alias("score"))
+    banded = lowest.select("property_id", J.score_band(F.col("score")).alias("band")).where(F.col("band").isNotNull())
+    return (
+        labelled.join(banded, "property_id")
+        .groupBy("vision_classifier_id", "malady", "band")
+        .agg(F.count(F.lit(1)).alias("properties"), F.count(F.when(F.col("positive"), 1)).alias("positives"))
+        .withColumn("share", F.col("positives") / F.col("properties"))
+    )
+
+
 # Reference SQL (DuckDB, tables as views) for the jobs plain SQL can state.
 
 CLASSIFIER_MALADIES_SQL = """

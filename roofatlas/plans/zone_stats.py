@@ -21,11 +21,8 @@ from roofatlas.sources.tables import Tables
 def footprint_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score and band of each distinct footprint id."""
     fp = Tables(spark, tables_dir).footprints
-    score = J.model_score(F.col("predictions"))
-    one = fp.groupBy("footprint_id").agg(F.first("predictions").alias("predictions"))
-    return one.select(
-        "footprint_id", score.alias("score"), J.score_band(score).alias("band")
-    )
+    one = fp.groupBy("footprint_id").agg(F.first(J.model_score(F.col("predictions"))).alias("score"))
+    return one.withColumn("band", J.score_band(F.col("score")))
 
 
 def zone_footprint_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,6 +240,37 @@ def zone_stats_region_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select("region", *Z.STAT_COLUMNS)
 
 
+def zone_score_changes(spark: SparkSession, tables_dir: str, split: str = "2023-07-01 00:00:00Z") -> DataFrame:
+    """Change of each zone's mean score and bands between two snapshots.
+
+    The later snapshot takes every footprint's newest version, the earlier one
+    its newest version before ``split``; both count without a score too.
+    """
+    t = Tables(spark, tables_dir)
+    updated, cut = F.col("updated_at"), F.lit(split).cast("timestamp")
+    versions = t.footprint_versions.select("footprint_id", "updated_at", J.model_score(F.col("predictions")).alias("score"))
+    snapshots = versions.groupBy("footprint_id").agg(
+        (F.min(updated) < cut).alias("existed"),
+        F.max_by("score", F.when(updated < cut, updated)).alias("before"),
+        F.max_by("score", updated).alias("after"),
+    )
+    shapes = G.with_parts(t.footprints.select("footprint_id", "geom"), "geom").where(F.col("parts").isNotNull())
+    pairs = SJ.polygon_pairs(SJ.zone_pieces(Z.usable_zones(t.zip_zones)), shapes, "footprint_id")
+    in_band = lambda score, band: F.count(F.when(J.score_band(F.col(score)) == band, 1))
+    return (
+        pairs.join(snapshots, "footprint_id")
+        .groupBy("gid", "zcta5ce10")
+        .agg(
+            F.count(F.when(F.col("existed"), 1)).alias("footprints_before"),
+            F.count(F.lit(1)).alias("footprints_after"),
+            F.avg("before").alias("avg_before"),
+            F.avg("after").alias("avg_after"),
+            F.round(F.avg("after") - F.avg("before"), 6).alias("avg_change"),
+            *[(in_band("after", b) - in_band("before", b)).alias(f"score_{b}_change") for b in range(1, 6)],
+        )
+    )
+
+
 def _points_in_zones(zones: DataFrame, points: DataFrame, x: str, y: str) -> DataFrame:
     pieces = SJ.zone_pieces(Z.usable_zones(zones))
     return SJ.point_matches(pieces, points, x, y)
@@ -254,9 +282,8 @@ def zone_low_score_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     units = t.scored_units.where(F.col("unit_id").isNotNull())
     hits = _points_in_zones(t.zip_zones, units, "unit_longitude", "unit_latitude")
     return (
-        hits.groupBy("gid", "carrier")
+        hits.groupBy("gid", "zcta5ce10", "carrier")
         .agg(
-            F.first("zcta5ce10").alias("zcta5ce10"),
             F.count(F.lit(1)).alias("units"),
             F.count(F.when(F.col("score_binned") <= 1, 1)).alias("low"),
         )

@@ -19,6 +19,7 @@ SCHEMAS: dict[str, str] = {
         "footprint_id bigint, property_id bigint, geom string, predictions string, "
         "updated_at timestamp"
     ),
+    "footprint_versions": "footprint_id bigint, predictions string, updated_at timestamp",
     "scored_units": (
         "unit_id bigint, carrier string, unit_latitude double, unit_longitude double, "
         "score_binned int"
