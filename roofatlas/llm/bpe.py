@@ -1,10 +1,10 @@
 """BPE encoding and decoding of whole texts with a public tokenizer file.
 
 The words of a batch that were not seen before form a trie. A depth-first walk
-over it carries, for every prefix, the last token of the prefix's encoding. That token alone determines the rest: cut it off, and what
-remains is a shorter prefix whose last token is known already. So a prefix
-shared by thousands of words is encoded once, and reading a word's ids is a
-walk back along its own path.
+over it carries, for every prefix, the last token of the prefix's encoding. That
+token alone determines the rest: cut it off, and what remains is a shorter prefix
+whose last token is known already. So a prefix shared by thousands of words is
+encoded once, and reading a word's ids is a walk back along its own path.
 
 A token may follow another one exactly if no merge would have joined them
 across their border before both were complete (``Merges.stay_apart``).
