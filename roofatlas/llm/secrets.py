@@ -3,13 +3,19 @@
 Patterns find candidates: values assigned to a password or key, access keys and
 long hexadecimal strings, and besides them any long string that mixes letters
 and digits. Over the whole corpus, every candidate's hash is then counted by
-distinct repositories and distinct owners. A value that several owners carry is
+distinct repositories and distinct owners. A value that several of both carry is
 a widely copied example; one that stays with a single owner looks live. Loose
 candidates count as secrets (kind ``key``) only if they look live.
 
+A credential does not become an example because its document was posted again
+elsewhere. So all copies of a text, edited ones included, count as one, under a
+single owner and repository. Copies are told by sketches: the least hashes of a
+text's runs of three words, of which copies share some and other texts hardly any.
+
 All work is done by DataFrame functions. Texts are read once and not shuffled to
 find secrets; only hashes and positions are. Equal hashes are reduced to
-distinct owners before they are counted, so a common example is no burden.
+distinct owners before they are counted, so a common example is no burden, and
+only values that several owners carry are searched for copies.
 
 Defined results: a null or empty text holds no secret. Rows with a null owner
 or repository count as one owner or repository of their own. Positions count
@@ -31,8 +37,10 @@ KEY = r"((?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{20,})"
 #: Kind, pattern with the value as its group, and the least length of the value.
 KINDS = [("assign", ASSIGN, 6), ("access", ACCESS, 20), ("hex", HEX, 24), ("key", KEY, 20)]
 BASE_KINDS = 3
-#: From so many owners on, a value is a copied example.
-EXAMPLE_OWNERS = 2
+#: From so many owners and repositories on, copies of a text counted once, a value is a copied example.
+EXAMPLE_OWNERS = EXAMPLE_REPOSITORIES = 2
+#: Hashes in the sketch of a text.
+SKETCH = 16
 
 
 def matches(text: Column, number: int) -> Column:
@@ -52,24 +60,53 @@ def matches(text: Column, number: int) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(pairs, none, add, lambda s: s["out"])).otherwise(none["out"])
 
 
+def sketch(text: Column) -> Column:
+    """The least hashes of the text's runs of three words."""
+    words = F.split(F.lower(text), r"\s+")
+    after = lambda n: F.slice(words, n + 1, F.size(words))
+    pairs = F.zip_with(words, after(1), lambda a, b: F.xxhash64(a, b))
+    return F.slice(F.sort_array(F.array_distinct(F.zip_with(pairs, after(2), lambda p, c: F.xxhash64(p, c)))), 1, SKETCH)
+
+
 def candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
-    """One stored row per text: ``row``, ``doc_id``, ``base`` spans, and per span a hash of its value."""
+    """One stored row per text: ``row``, ``doc_id``, ``spans`` with a hash of each value.
+
+    Texts with spans also have a ``sketch`` and a ``text_hash``; owners and
+    repositories are hashes.
+    """
     kinds = [matches(F.coalesce("text", F.lit("")), k) for k in range(len(KINDS))]
-    found = docs.select("doc_id", F.col(owner).alias("owner"), F.col(repository).alias("repository"), F.concat(*kinds).alias("spans"))
+    found = docs.select("doc_id", F.xxhash64(owner).alias("owner"), F.xxhash64(repository).alias("repository"), "text", F.concat(*kinds).alias("spans"))
+    held = lambda value: F.when(F.size("spans") > 0, value)
     hashed = F.transform(
         F.array_sort("spans"), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.sha2(s["value"], 256).alias("hash"))
     )
-    return materialize(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "repository", hashed.alias("spans")))
+    told = [hashed.alias("spans"), held(sketch(F.col("text"))).alias("sketch"), held(F.sha2("text", 256)).alias("text_hash")]
+    return materialize(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "repository", *told))
+
+
+def widespread(works: DataFrame) -> DataFrame:
+    """Each ``hash`` that enough owners and enough repositories have."""
+    counts = works.groupBy("hash").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
+    return counts.where((F.col("owners") >= EXAMPLE_OWNERS) & (F.col("repositories") >= EXAMPLE_REPOSITORIES)).select("hash")
+
+
+def copied_examples(each: DataFrame) -> DataFrame:
+    """Each ``hash`` of a value that is widespread even if copies of a text count once."""
+    one = [F.min("owner").alias("owner"), F.min("repository").alias("repository")]
+    texts = each.select("span.hash", "sketch", "owner", "repository").groupBy("hash", "sketch").agg(*one)
+    texts = materialize(texts.join(widespread(texts), "hash", "left_semi"))
+    marks = texts.withColumn("mark", F.explode("sketch"))
+    first = marks.groupBy("hash", "mark").agg(F.min(F.col("sketch")[0]).alias("work"))
+    works = marks.join(first, ["hash", "mark"]).groupBy("hash", "sketch").agg(F.min("work").alias("work"), *one)
+    return widespread(works.groupBy("hash", "work").agg(*one))
 
 
 def judged(found: DataFrame) -> DataFrame:
-    """Per row with candidates: ``live`` and ``examples``, its spans by the owners of their values."""
-    each = found.select("row", "owner", "repository", F.explode("spans").alias("span"))
-    owners = each.select("span.hash", "owner", "repository").distinct()
-    owners = owners.groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
-    owners = owners.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    told = each.withColumn("hash", F.col("span.hash")).join(owners, "hash")
-    live = F.col("owners") < EXAMPLE_OWNERS
+    """Per row with candidates: ``live`` and ``examples``, its spans by who else has their values."""
+    each = found.select("row", "owner", "repository", "sketch", F.explode("spans").alias("span"))
+    examples = copied_examples(each).withColumn("example", F.lit(True))
+    told = each.withColumn("hash", F.col("span.hash")).join(examples, "hash", "left")
+    live = F.col("example").isNull()
     return told.groupBy("row").agg(
         F.collect_list(F.when(live, F.col("span"))).alias("live"), F.collect_list(F.when(~live, F.col("span"))).alias("examples")
     )
