@@ -118,14 +118,14 @@ def outside(spans: Column, others: Column) -> Column:
 
 
 def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
-    """``doc_id``, ``base`` spans of the three strict kinds, ``added`` ones, ``live`` and ``examples``."""
+    """``doc_id``, ``text_hash``, ``base`` spans of the three strict kinds, ``added`` ones, ``live`` and ``examples``."""
     found = candidates(docs, owner, repository)
-    told = found.select("row", "doc_id", "spans").join(judged(found), "row", "left")
+    told = found.select("row", "doc_id", "text_hash", "spans").join(judged(found), "row", "left")
     none = F.filter("spans", lambda s: F.lit(False))
     base = F.filter("spans", lambda s: s["kind"] < BASE_KINDS)
-    told = told.select("doc_id", base.alias("base"), F.coalesce("live", none).alias("live"), F.coalesce("examples", none).alias("examples"))
+    told = told.select("doc_id", "text_hash", base.alias("base"), F.coalesce("live", none).alias("live"), F.coalesce("examples", none).alias("examples"))
     added = F.array_sort(outside(F.filter("live", lambda s: s["kind"] >= BASE_KINDS), F.col("base")))
-    return told.select("doc_id", "base", added.alias("added"), "live", "examples")
+    return told.select("doc_id", "text_hash", "base", added.alias("added"), "live", "examples")
 
 
 def written(spans: Column) -> Column:
@@ -135,10 +135,13 @@ def written(spans: Column) -> Column:
 
 
 def redacted(docs: DataFrame, owner: str = "source", repository: str = "doc_id", mask: str = "[secret]") -> DataFrame:
-    """The documents with live-looking secrets masked; examples stay as they are."""
+    """The documents with live-looking secrets masked; examples stay as they are.
+
+    Ids may be null or repeated: a text is masked by its own positions.
+    """
     found = scan(docs, owner, repository).where(F.size("live") > 0)
-    cut = found.select("doc_id", F.array_sort(F.concat(F.filter("live", lambda s: s["kind"] < BASE_KINDS), "added")).alias("_cut"))
-    cut = cut.where(F.size("_cut") > 0).groupBy("doc_id").agg(F.max("_cut").alias("_cut"))
+    cut = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.array_sort(F.concat(F.filter("live", lambda s: s["kind"] < BASE_KINDS), "added")).alias("_cut"))
+    cut = cut.where(F.size("_cut") > 0).groupBy("_id", "_hash").agg(F.max("_cut").alias("_cut"))
     start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
 
     def hide(state: Column, s: Column) -> Column:
@@ -149,7 +152,7 @@ def redacted(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
 
     rest = lambda s: F.concat(F.array_join(s["out"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text")))
     text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.aggregate("_cut", start, hide, rest))
-    joined = docs.join(cut.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
+    joined = docs.join(cut, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2("text", 256) == F.col("_hash")), "left")
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
 
 
