@@ -17,7 +17,8 @@ sent to the tasks that scan the texts. Texts are never shuffled.
 
 Defined results: null and empty texts hold nothing; items of fewer words than
 an n-gram are too short to tell and are never found; repeated items are found
-under the smallest of their ids, null ids last.
+under the smallest of their ids, null ids last. Different items with the same id,
+or with none, are all searched, and each is found under that id.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ RARE_TIMES = 2
 LEAST_SCORE = 0.5
 #: Words of benchmark items that are sent to the tasks at a time.
 BLOCK_WORDS = 1_000_000
+#: Id and words of a benchmark item. Ids may be null or repeated.
+Item = tuple[int | None, list[str]]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -66,11 +69,11 @@ def alignment(item: list[str], passage: list[str]) -> float:
 class Seeds:
     """Seeds of a block of items, and the search for the items in a text."""
 
-    def __init__(self, items: dict[int, list[str]], seeds: dict[tuple[str, ...], list[tuple[int, int, int]]], n: int):
-        self.items, self.seeds, self.n = items, seeds, n  # per n-gram: item, place, and 2 if rare, else 1
+    def __init__(self, items: list[Item], seeds: dict[tuple[str, ...], list[tuple[int, int, int]]], n: int):
+        self.items, self.seeds, self.n = items, seeds, n  # per n-gram: item's number, place, and 2 if rare, else 1
 
-    def search(self, text: str | None, least: float) -> list[tuple[int, float]]:
-        """Items found in the text with their scores, best alignment each."""
+    def search(self, text: str | None, least: float) -> list[tuple[int | None, float]]:
+        """Ids of the items found in the text with their scores, best alignment each."""
         words = words_of(text)
         met = self.seeds.keys() & set(grams_of(words, self.n))
         if not met:
@@ -82,9 +85,9 @@ class Seeds:
                     starts[item].append((at - offset, weight))
         found = []
         for item, at in starts.items():
-            if sum(weight for _, weight in at) > 1 and (best := self.best(self.items[item], words, sorted(at))) >= least:
+            if sum(weight for _, weight in at) > 1 and (best := self.best(self.items[item][1], words, sorted(at))) >= least:
                 found.append((item, best))
-        return sorted(found)
+        return [(self.items[item][0], score) for item, score in sorted(found)]
 
     def best(self, item: list[str], words: list[str], starts: list[tuple[int, int]]) -> float:
         """Best alignment of an item around the places where it may start."""
@@ -100,20 +103,20 @@ class Seeds:
         return max([alignment(item, words[lo:hi]) for lo, hi, weight in windows if weight > 1], default=0.0)
 
 
-def item_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[dict[int, list[str]]]:
-    """The distinct items with their words, in blocks of about ``block_words`` words."""
+def item_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[list[Item]]:
+    """The distinct items, each an id and words, in blocks of about ``block_words`` words."""
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // (5 * block_words)
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
-        yield {(-1 if r.item_id is None else r.item_id): words_of(r.text) for r in rows}
+        yield [(r.item_id, words_of(r.text)) for r in rows]
 
 
-def seeds_of(docs: DataFrame, items: dict[int, list[str]], n: int = SEED_WORDS) -> Seeds:
+def seeds_of(docs: DataFrame, items: list[Item], n: int = SEED_WORDS) -> Seeds:
     """The items' n-grams that the texts hold, weighted by a count over all texts."""
     places = defaultdict(list)
-    for item, words in items.items():
+    for item, (_, words) in enumerate(items):
         for at, gram in enumerate(grams_of(words, n)):
             places[gram].append((item, at))
     number = {gram: i for i, gram in enumerate(places)}
@@ -128,7 +131,7 @@ def seeds_of(docs: DataFrame, items: dict[int, list[str]], n: int = SEED_WORDS)
     counted = docs.select("text").mapInArrow(count, "gram bigint, texts bigint").groupBy("gram").agg(F.sum("texts"))
     texts = dict(map(tuple, counted.collect()))  # a row for each n-gram of the block at most
     seeds = defaultdict(list)
-    for item, words in items.items():
+    for item, (_, words) in enumerate(items):
         grams = [*grams_of(words, n)]
         seen = [texts[number[g]] for g in grams if number[g] in texts]
         most = RARE_TIMES * np.median(seen) if seen else 0
@@ -155,7 +158,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SCO
     for items in item_blocks(benchmark):
         pairs = docs.select("doc_id", F.explode(leaks(F.col("text"), seeds_of(docs, items), least)).alias("leak"))
         found = pairs if found is None else found.union(pairs)
-    return found.select("doc_id", F.expr("nullif(leak.item_id, -1)").alias("item_id"), "leak.score")
+    return found.select("doc_id", "leak.item_id", "leak.score")
 
 
 def clean(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SCORE) -> DataFrame:

@@ -71,6 +71,15 @@ def test_copies_and_edited_copies_of_items_are_found(spark, documents):
     assert decontaminate.contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def test_items_are_found_whatever_their_ids(spark, documents):
+    items = [" ".join(f"{name}{k}" for k in range(30)) for name in ("first", "second", "third", "fourth", "fifth")]
+    benchmark = spark.createDataFrame([*zip((None, None, 4, 4, -1), items)], "item_id bigint, text string")
+    docs = documents(*enumerate(items), (9, "none of them"))
+    found = decontaminate.contaminated(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, None), (1, None), (2, 4), (3, 4), (4, -1)} and len(found) == 5
+    assert [r.doc_id for r in decontaminate.clean(docs, benchmark).collect()] == [9]
+
+
 def test_forward_sum_equals_all_segmentations():
     path = language.vocabulary_file()
     ranks = language.pieces(path)
