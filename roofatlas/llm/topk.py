@@ -15,8 +15,9 @@ of each, and the k best of every block are merged at the end.
 Defined results: vectors that are null or hold a null, infinite or undefined
 component take no part, neither as queries nor as answers; missing components
 of shorter vectors count as 0; ties go to the smaller id; a query is no answer
-to itself; with fewer than k other vectors, all are returned. Scores must fit
-64-bit integers.
+to itself; with fewer than k other vectors, all are returned. Repeated rows count
+once. If an id has several vectors, it is one query and one answer, with the best
+score that any of them reaches. Scores must fit 64-bit integers.
 """
 
 from __future__ import annotations
@@ -109,18 +110,22 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     n, m = blocks(vectors, BLOCK_VECTORS), blocks(queries, BLOCK_QUERIES)
     part = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
     all_of = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    queries, vectors = (t.select("vec_id", "vector").distinct() for t in (queries, vectors))
     left = queries.select(part(m).alias("q"), all_of(n).alias("v"), "vec_id", "vector")
     right = vectors.select(all_of(m).alias("q"), part(n).alias("v"), "vec_id", "vector")
 
     def search(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
-        found = []
         if len(asked) and len(there):
+            found = []
             width = max(asked["vector"].map(len).max(), there["vector"].map(len).max())
             index = ImpactIndex(there["vec_id"].to_numpy(), padded(there["vector"], width))
+            most = k * max([1, *there["vec_id"].value_counts()[:1]])  # holds k different ids
             for own, query in zip(asked["vec_id"], padded(asked["vector"], width)):
-                ids, scores = index.search(query, own, k)
+                ids, scores = index.search(query, own, most)
                 found.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            best = pd.concat(found).sort_values("score", ascending=False, kind="stable")
+            return best[~best.duplicated(["query_id", "vec_id"]) | best["vec_id"].isna()]
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     pairs = left.groupBy("q", "v").cogroup(right.groupBy("q", "v"))
     best = pairs.applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")
