@@ -114,9 +114,17 @@ def judge(pages: DataFrame, most_bad: float = MOST_BAD) -> DataFrame:
 
 
 def looks_bad(html: Column) -> Column:
-    """Outcome of a page from its text: one run of symbols or more for every five words."""
+    """Outcome of a page from its text; null if the page shows none.
+
+    Bad are texts in which one word in five ends in a run of symbols or is all
+    symbols, as between the cells of a table, or one in ten is said again at once.
+    """
     text = F.regexp_replace(html, r"(?s)<(script|style).*?</\1>|<!--.*?-->|<[^>]*>", " ")
-    return F.regexp_count(text, F.lit(r"[*#%$&!]{2,}(?:\s|$)")) * 5 >= F.regexp_count(text, F.lit(r"\S+"))
+    count = lambda pattern: F.regexp_count(text, F.lit(pattern))
+    words = count(r"\S+")
+    runs, cells = count(r"[*#%$&!]{2,}(?:\s|$)"), count(r"(?<!\S)[^\p{L}\p{M}\p{N}\s]++(?!\S)")
+    again = count(r"(?<!\S)(\S++)\s++(?=\1(?!\S))")
+    return F.when(words > 0, (runs * 5 >= words) | (cells * 5 >= words) | (again * 10 >= words))
 
 
 def judged_pages(spark: SparkSession, base: str) -> DataFrame:

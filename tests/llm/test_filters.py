@@ -142,5 +142,23 @@ def test_reputation_is_drawn_towards_the_domain(spark):
     assert all(r.bad_share_bound <= r.bad_share for r in found.values())
 
 
+def test_outcomes_of_pages(spark):
+    pages = {
+        "": None, "<script>var a = 1;</script><p> </p>": None, "<p>A page with a few plain words.</p>": False,
+        "<p>Buy now!!! cheap$$$ here</p>": True, "<td>one | two | three | four | five</td>": True, "<p>the the the the same word</p>": True,
+    }
+    rows = spark.createDataFrame([*[(h,) for h in pages], (None,)], "html string")
+    found = {r.html: r.bad for r in rows.select("html", url_reputation.looks_bad(F.col("html")).alias("bad")).collect()}
+    assert found == pages | {None: None}
+
+
+def test_outcomes_of_pages_agree_with_labels(spark, mid_dir):
+    """The number in a page's path is the document that it shows."""
+    shown = F.expr(r"try_cast(regexp_extract(url, '://[^/]*/[a-z]+/([0-9]+)', 1) as bigint)").alias("doc_id")
+    pages = tables.read(spark, mid_dir, "pages").select(shown, url_reputation.looks_bad(F.col("html")).alias("bad"))
+    shares = {r.quality: r.share for r in pages.join(tables.read(spark, mid_dir, "labels"), "doc_id").groupBy("quality").agg(F.avg(F.col("bad").cast("double")).alias("share")).collect()}
+    assert shares[0] > 0.9 and shares[1] < 0.02
+
+
 def test_data_folder_is_given():
     assert os.environ["TEST_DATA_DIR"]
