@@ -175,16 +175,17 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
 def keep_one_each(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The row with the smallest doc_id of every group of near-duplicates.
 
-    If that row is repeated, one of its copies stays.
+    Null ids come last. If different texts share an id, each group still keeps
+    a row of its own. If a row is repeated, one of its copies stays.
     """
-    firsts = near_duplicates(docs, words, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    firsts = firsts.groupBy("doc_id", "root").count().select(F.col("doc_id").alias("_id"), F.col("root").alias("_root"))
-    columns = docs.columns
-    known = docs.where("doc_id is not null").join(firsts.select("_id").distinct(), F.col("doc_id") == F.col("_id"), "left_semi")
-    by_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    unknown = docs.where("doc_id is null").withColumn("_print", fingerprint(F.col("text"), words))
-    unknown = unknown.join(firsts.where("_id is null"), F.col("_print") == F.col("_root")).dropDuplicates(["_root"])
-    return known.withColumn("_row", F.row_number().over(by_id)).where("_row = 1").select(*columns).union(unknown.select(*columns))
+    id_and_text = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit("")))
+    key = F.sha2(id_and_text, 256)
+    named = docs.select(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", key.alias("key")).alias("doc_id"), "text")
+    firsts = near_duplicates(named, words, radius).where(F.col("doc_id") == F.col("component_id"))
+    firsts = firsts.select(F.col("doc_id.key").alias("_key")).distinct()
+    kept = docs.withColumn("_key", key).join(firsts, "_key", "left_semi")
+    copies = Window.partitionBy("_key").orderBy("_key")
+    return kept.withColumn("_row", F.row_number().over(copies)).where("_row = 1").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, base: str) -> DataFrame:

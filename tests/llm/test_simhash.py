@@ -79,3 +79,10 @@ def test_one_document_of_each_group_stays(documents):
     ]
     assert kept.where("doc_id = 5").count() == 1
     assert simhash.keep_one_each(docs.limit(0)).count() == 0
+
+
+def test_groups_that_share_an_id_all_keep_a_document(documents):
+    texts = [" ".join(f"{name}{k}" for k in range(50)) for name in ("first", "second", "third")]
+    docs = documents((1, texts[0]), (1, texts[1]), (2, texts[1].upper()), (1, texts[1]), (None, texts[2]), (None, texts[2].upper()), (None, texts[0]))
+    kept = sorted((r.doc_id or 0, r.text.lower()) for r in simhash.keep_one_each(docs).collect())
+    assert kept == [(0, texts[2]), (1, texts[0]), (1, texts[1])]
