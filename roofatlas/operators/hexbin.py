@@ -93,7 +93,11 @@ def ratio_hexmap(
 
 def low_score_counts(units: DataFrame, keys: list[str] | None = None, resolution: int = 6) -> DataFrame:
     """``keys..., hex, count, low`` of scored units (low = band 1 or below)."""
-    cells = with_cell(units, "unit_latitude", "unit_longitude", resolution)
+    return placed_low_score_counts(with_cell(units, "unit_latitude", "unit_longitude", resolution), keys)
+
+
+def placed_low_score_counts(cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The same of units that have their ``cell``."""
     counts = cell_counts(cells, "unit_id", keys, F.col("score_binned") <= 1)
     return counts.select(*(keys or []), HC.cell_text(F.col("cell")).alias("hex"), "count", F.col("positive").alias("low"))
 

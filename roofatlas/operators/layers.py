@@ -47,13 +47,16 @@ def hex_layer(
     return df.select(*keys, "hex", "fill_color", tip.alias("tooltip"))
 
 
-def point_layer(df: DataFrame) -> DataFrame:
-    """``position, fill_color, tooltip`` from a coloured unit table."""
+def point_layer(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``position, fill_color, tooltip`` from a coloured unit table, after its ``keys``."""
     require_fill_color(df)
     placed = df.where(F.col("unit_latitude").isNotNull() & F.col("unit_longitude").isNotNull())
     tip = F.concat(
         F.lit(POINT_TOOLTIP), F.coalesce(F.col("score_binned").cast("long").cast("string"), F.lit("null"))
     )
     return placed.select(
-        F.array(F.col("unit_longitude"), F.col("unit_latitude")).alias("position"), "fill_color", tip.alias("tooltip")
+        *keys,
+        F.array(F.col("unit_longitude"), F.col("unit_latitude")).alias("position"),
+        "fill_color",
+        tip.alias("tooltip"),
     )

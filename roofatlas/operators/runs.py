@@ -20,14 +20,15 @@ DEFAULT_REPAIR_PREFIXES = ("37", "38", "40", "41", "42", "63", "64", "65", "73",
 
 
 def zone_files(listing: DataFrame) -> DataFrame:
-    """``gid, zip_part, n_lines`` of every listed per-zone CSV file."""
+    """``gid, zip_part, n_lines, path`` of every listed per-zone CSV file."""
     gid_text = F.regexp_extract("path", _FILE_NAME, 1)
     return listing.select(
         F.when(gid_text != "", gid_text.try_cast("decimal(38,0)")).alias("gid_wide"),
         F.regexp_extract("path", _FILE_NAME, 2).alias("zip_part"),
         "n_lines",
+        "path",
     ).where(F.col("gid_wide").isNotNull() & (F.col("gid_wide") <= F.lit(9223372036854775807))).select(
-        F.col("gid_wide").cast("bigint").alias("gid"), "zip_part", "n_lines"
+        F.col("gid_wide").cast("bigint").alias("gid"), "zip_part", "n_lines", "path"
     )
 
 

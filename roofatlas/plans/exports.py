@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from roofatlas.functions import geometry as G
 from roofatlas.operators import zones as Z
 from roofatlas.plans.zone_stats import zone_scores
-from roofatlas.session import materialize, scratch_path
-from roofatlas.sources.sinks import write_json_documents
+from roofatlas.session import materialize, scratch_path, stored
+from roofatlas.sources.sinks import write_json_documents, write_key_lines
 from roofatlas.sources.tables import Tables
 
 COLLECTION_PREFIX = '{"type":"FeatureCollection","features":['
 COLLECTION_SUFFIX = "]}"
 
 
-def features(stats: DataFrame, shapes: DataFrame) -> DataFrame:
-    """``region, gid, feature`` for zones with a valid shape and a mean."""
+def with_features(stats: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Statistics of zones with a valid shape and a mean, with ``region``, ``percentage_1`` and ``feature``."""
     joined = stats.join(shapes.select("gid", "st_asgeojson"), "gid")
     shaped = (
         G.with_parts(joined, "st_asgeojson", "_shape")
@@ -30,11 +30,8 @@ def features(stats: DataFrame, shapes: DataFrame) -> DataFrame:
         .drop("_shape")
     )
     total = sum((F.col(f"score_{b}") for b in range(2, 6)), F.col("score_1"))
-    props = F.struct(
-        F.col("zcta5ce10").alias("zipcode"),
-        *[F.col(f"score_{b}").alias(f"score_{b}") for b in range(1, 6)],
-        (F.try_divide(F.col("score_1"), total) * 100.0).alias("percentage_1"),
-    )
+    shaped = shaped.withColumn("percentage_1", F.try_divide(F.col("score_1"), total) * 100.0)
+    props = F.struct(F.col("zcta5ce10").alias("zipcode"), *[f"score_{b}" for b in range(1, 6)], "percentage_1")
     feature = F.concat(
         F.lit('{"type":"Feature","geometry":'),
         F.col("st_asgeojson"),
@@ -42,19 +39,32 @@ def features(stats: DataFrame, shapes: DataFrame) -> DataFrame:
         F.to_json(props, {"ignoreNullFields": "false"}),
         F.lit("}"),
     )
-    return shaped.select(Z.region_of(F.col("zcta5ce10")).alias("region"), "gid", feature.alias("feature"))
+    return shaped.select(
+        Z.region_of(F.col("zcta5ce10")).alias("region"), *stats.columns, "percentage_1", feature.alias("feature")
+    )
+
+
+def features(stats: DataFrame, shapes: DataFrame) -> DataFrame:
+    """``region, gid, feature`` for zones with a valid shape and a mean."""
+    return with_features(stats, shapes).select("region", "gid", "feature")
 
 
-def zone_geojson_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Zone Features; with ``out_dir`` also one FeatureCollection per region.
+def zone_geojson_export(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, one_per_line: bool = False
+) -> DataFrame:
+    """Zone Features; with ``out_dir`` also written by region, under ``{out_dir}/region=R/``.
 
-    Documents land in ``{out_dir}/region=R/``; for very large regions write
-    the features as JSON Lines instead.
+    A region is one FeatureCollection document, written by one task. With
+    ``one_per_line`` it is any number of files with a Feature on each line.
     """
     t = Tables(spark, tables_dir)
     feats = features(zone_scores(spark, tables_dir), t.zip_shapes)
     if out_dir is not None:
-        write_region_documents(feats, out_dir)
+        feats = stored(feats, "zone_features")
+        if one_per_line:
+            write_key_lines(feats, out_dir, "feature", "region")
+        else:
+            write_region_documents(feats, out_dir)
     return feats
 
 
@@ -83,16 +93,16 @@ def region_feature_collections(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def shape_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Zones without a usable shape, and shapes without a zone."""
+    """Zones without a shape, and shapes that are unreadable or have no zone: a row for each problem."""
     t = Tables(spark, tables_dir)
     zones = t.zip_zones.select("gid", F.lit(True).alias("in_zones"))
     shapes = G.with_parts(t.zip_shapes, "st_asgeojson", "_shape").select(
         "gid", F.col("_shape").isNotNull().alias("valid"), F.lit(True).alias("in_shapes")
     )
     both = zones.join(shapes, "gid", "full")
-    problem = (
-        F.when(F.col("in_shapes").isNull(), "no_shape")
-        .when(F.col("in_zones").isNull(), "no_zone")
-        .when(~F.col("valid"), "invalid_shape")
+    problems = F.array(
+        F.when(F.col("in_shapes").isNull(), "no_shape"),
+        F.when(F.col("in_zones").isNull(), "no_zone"),
+        F.when(~F.col("valid"), "invalid_shape"),
     )
-    return both.select("gid", problem.alias("problem")).where(F.col("problem").isNotNull())
+    return both.select("gid", F.explode(F.array_compact(problems)).alias("problem"))

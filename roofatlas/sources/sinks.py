@@ -25,19 +25,20 @@ def write_json_documents(
     suffix: str = "]",
     separator: str = ",",
     partitions: int | None = None,
+    documents: DataFrame | None = None,
 ) -> None:
     """Write ``prefix item, item, ... suffix`` documents as text.
 
     ``json_col`` holds each item's JSON text and ``order_col`` its order inside
     the document. With ``doc_col`` there is one document per value, written
     under ``{path}/{doc_col}=value/``; without it, one document in ``path``.
+    ``documents`` names documents that are written even if they have no items.
     """
     doc = F.col(doc_col) if doc_col else F.lit("")
     body = items.select(doc.alias("_doc"), F.col(order_col).alias("_key"), F.col(json_col).alias("_j"))
     key_type = body.schema["_key"].dataType.simpleString()
     firsts = body.groupBy("_doc").agg(F.min("_key").alias("_first"))
-    # one row per document, so broadcasting it keeps the items where they are
-    lines = body.join(F.broadcast(firsts), "_doc").select(
+    lines = body.join(firsts, "_doc").select(
         "_doc",
         F.lit(1).alias("_part"),
         "_key",
@@ -46,6 +47,8 @@ def write_json_documents(
         .alias("value"),
     )
     docs = firsts.select("_doc")
+    if documents is not None:
+        docs = docs.union(documents.select(doc_col)).distinct()
     heads = docs.select("_doc", F.lit(0).alias("_part"), F.lit(None).cast(key_type).alias("_key"), F.lit(prefix).alias("value"))
     tails = docs.select("_doc", F.lit(2).alias("_part"), F.lit(None).cast(key_type).alias("_key"), F.lit(suffix).alias("value"))
     allrows = heads.unionByName(lines).unionByName(tails)
@@ -71,6 +74,17 @@ def write_json_array(df: DataFrame, path: str, columns: list[str], order_col: st
     write_json_documents(items, path, "_json", "_order")
 
 
+def write_key_lines(df: DataFrame, path: str, json_col: str, key: str) -> None:
+    """One JSON text per line, in a folder per value of ``key``.
+
+    Adaptive execution deals the rows by size: a large value spreads over several
+    tasks and files, small ones share a task. Line ends inside a text are white
+    space between its tokens, and become spaces.
+    """
+    lines = df.select(key, F.translate(json_col, "\r\n", "  ").alias("value"))
+    lines.hint("rebalance", key).write.partitionBy(key).text(path)
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """One JSON record per line, written in parallel."""
     df.write.mode("overwrite").json(path)

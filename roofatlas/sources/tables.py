@@ -11,6 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roofatlas.session import stored
 
 SCHEMAS: dict[str, str] = {
     "zip_zones": "gid bigint, zcta5ce10 string, geom string",
@@ -38,6 +41,7 @@ SCHEMAS: dict[str, str] = {
         "score_3 bigint, score_4 bigint, score_5 bigint"
     ),
     "hex_counts": "hex string, count bigint",
+    "carrier_scores": "unit_id bigint, unit_latitude double, unit_longitude double, score_binned int",
 }
 
 
@@ -64,6 +68,24 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
 
 
+def read_checked_csv(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """CSV files with a header as table ``name``, and the records that do not fit it.
+
+    The files are read once. Good rows come with ``file_name`` and ``file_time``;
+    the others as ``file_name, record``, as written. Files that are empty or hold
+    only a header have no rows. Records end at line ends, so that large files are
+    read by many tasks; quoted fields may hold commas and doubled quotes.
+    """
+    raw = (
+        spark.read.schema(f"{SCHEMAS[name]}, record string")
+        .options(header=True, escape='"', columnNameOfCorruptRecord="record")
+        .csv(path)
+        .select("*", F.col("_metadata.file_name"), F.col("_metadata.file_modification_time").alias("file_time"))
+    )
+    rows = stored(raw, f"csv_{name}")
+    return rows.where("record is null").drop("record"), rows.where("record is not null").select("file_name", "record")
+
+
 def read_json_array(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read documents that hold one JSON array of records each."""
     return spark.read.schema(SCHEMAS[name]).option("multiLine", True).json(path)
@@ -131,8 +153,6 @@ def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
     """
     import datetime
 
-    from pyspark.sql import functions as F
-
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
