@@ -18,11 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roofatlas.functions.json_values import strict_json
+from roofatlas.functions.json_values import once, strict_json
 
-HEADER_SCHEMA = "struct<type:string>"
-POLYGON_SCHEMA = "array<array<array<double>>>"
-MULTIPOLYGON_SCHEMA = "array<array<array<array<double>>>>"
+POLYGON_SCHEMA = "struct<type:string, coordinates:array<array<array<double>>>>"
+MULTIPOLYGON_SCHEMA = "struct<coordinates:array<array<array<array<double>>>>>"
 
 
 def _ring_ok(r: Column) -> Column:
@@ -39,11 +38,6 @@ def _parts_ok(m: Column) -> Column:
     )
 
 
-def parse_header(text: Column) -> Column:
-    """``struct<type>`` of a GeoJSON text, or NULL if it is not JSON."""
-    return strict_json(text, HEADER_SCHEMA)
-
-
 def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     """Add ``expr`` as column ``name``, computed once per row.
 
@@ -57,24 +51,22 @@ def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
 def with_parts(df: DataFrame, text_col: str, out: str = "parts", type_col: str | None = None) -> DataFrame:
     """Add the validated MultiPolygon coordinates of a GeoJSON text column.
 
-    The text is parsed in stages (header, then coordinates, then the
-    validation), each evaluated once per row, however many later
-    expressions or filters read ``out``. With ``type_col`` the GeoJSON type
-    string is kept too.
+    Every text is read once as a Polygon; only those that turn out to be a
+    MultiPolygon are read again as one. Each stage is evaluated once per row,
+    however many later expressions or filters read ``out``. With ``type_col``
+    the GeoJSON type string is kept too.
     """
-    h, m = f"_{out}_header", f"_{out}_multi"
-    staged = evaluate_once(df, parse_header(F.col(text_col)), h)
+    h = f"_{out}_polygon"
+    staged = evaluate_once(df, strict_json(F.col(text_col), POLYGON_SCHEMA), h)
     gtype = F.col(h).getField("type")
-    coords = lambda schema: strict_json(F.col(text_col), f"struct<coordinates:{schema}>")["coordinates"]
-    multi = F.when(gtype == "Polygon", F.array(coords(POLYGON_SCHEMA))).when(
-        gtype == "MultiPolygon", coords(MULTIPOLYGON_SCHEMA)
+    multi = F.when(gtype == "Polygon", F.array(F.col(h)["coordinates"])).when(
+        gtype == "MultiPolygon", strict_json(F.col(text_col), MULTIPOLYGON_SCHEMA)["coordinates"]
     )
-    staged = evaluate_once(staged, multi, m)
-    ok = F.col(m).isNotNull() & ~F.exists(F.col(m), lambda p: p.isNull()) & _parts_ok(F.col(m))
-    staged = evaluate_once(staged, F.when(ok, F.col(m)), out)
+    valid = once(multi, lambda m: F.when(~F.exists(m, lambda p: p.isNull()) & _parts_ok(m), m))
+    staged = evaluate_once(staged, valid, out)
     if type_col:
         staged = staged.withColumn(type_col, F.when(F.col(out).isNotNull(), gtype))
-    return staged.drop(h, m)
+    return staged.drop(h)
 
 
 def positions(parts: Column) -> Column:

@@ -8,6 +8,8 @@ are matched case-sensitively; key order and extra keys do not matter.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ BAND_TOP = 1.0
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` reads it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def strict_json(doc: Column, schema: str) -> Column:
     """``doc`` read as ``schema``, or NULL unless the whole text is one JSON value.
 
@@ -30,12 +37,12 @@ def strict_json(doc: Column, schema: str) -> Column:
     As the only element of an array it has to be followed by the array's end.
     """
     array = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), f"array<{schema}>", STRICT)
-    return F.get(F.transform(F.array(array), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
+    return once(array, lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0))))
 
 
 def decimal_number(text: Column) -> Column:
     """A decimal number given as text; objects and arrays come as JSON text and give NULL."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return once(text, lambda t: F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double")))
 
 
 def key_number(doc: Column, key: Column) -> Column:
@@ -67,22 +74,21 @@ def score_form(predictions: Column) -> Column:
     other_value, number.
     """
     alone = F.try_parse_json(F.concat(F.lit("["), predictions, F.lit("]")))
-    one = F.try_variant_get(alone, "$[1]", "variant").isNull()
-    doc = F.when(one, F.try_variant_get(alone, "$[0]", "variant"))
-    root_type = F.schema_of_variant(doc)
-    value = F.try_variant_get(doc, "$.score.value", "variant")
-    value_type = F.schema_of_variant(value)
-    as_text = F.try_variant_get(doc, "$.score.value", "string")
-    return (
-        F.when(predictions.isNull(), "null_predictions")
-        .when(doc.isNull() | ~root_type.startswith("OBJECT"), "not_json")
-        .when(value.isNull(), "no_score")
-        .when(value_type == "VOID", "null_value")
-        .when(value_type == "STRING", F.when(as_text.rlike(DECIMAL_TEXT), "quoted_number").otherwise("other_value"))
-        .when(
-            value_type.startswith("DECIMAL")
-            | value_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"),
-            "number",
+
+    def form_of_value(value: Column) -> Column:
+        text = F.try_variant_get(value, "$", "string")
+        quoted = F.when(text.rlike(DECIMAL_TEXT), "quoted_number").otherwise("other_value")
+        return once(
+            F.schema_of_variant(value),
+            lambda kind: F.when(kind.isNull(), "no_score")
+            .when(kind == "VOID", "null_value")
+            .when(kind == "STRING", quoted)
+            .when(kind.rlike("^(DECIMAL.*|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)$"), "number")
+            .otherwise("other_value"),
         )
-        .otherwise("other_value")
-    )
+
+    def form_of_document(a: Column) -> Column:
+        whole = F.try_variant_get(a, "$[1]", "variant").isNull() & F.schema_of_variant(F.try_variant_get(a, "$[0]", "variant")).startswith("OBJECT")
+        return F.when(whole, once(F.try_variant_get(a, "$[0].score.value", "variant"), form_of_value)).otherwise("not_json")
+
+    return F.when(predictions.isNull(), "null_predictions").otherwise(once(alone, form_of_document))
