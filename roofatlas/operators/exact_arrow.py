@@ -51,12 +51,17 @@ def _odd_per_item(n: int, items: np.ndarray, flags: np.ndarray) -> np.ndarray:
 
 
 def exact_hits(batch: pa.RecordBatch, cell: float, origin_x: float, origin_y: float) -> np.ndarray:
-    """Boolean hit per row of a joined (footprint, zone piece, cell) batch."""
+    """Boolean hit per row of a joined (footprint, zone piece, cell) batch.
+
+    ``known`` has the answer of rows that need no test; ``cell`` is the width on level 0.
+    """
     n = batch.num_rows
+    known = pc.fill_null(batch.column(batch.schema.get_field_index("known")), False).to_numpy(zero_copy_only=False)
     fw, fs, fe, fn = (_column(batch, c).astype(np.float64) for c in ("fw", "fs", "fe", "fn"))
     col = _column(batch, "col").astype(np.int64)
     row = _column(batch, "row").astype(np.int64)
     inside0 = _column(batch, "inside0").astype(bool)
+    cell = cell * 2.0 ** _column(batch, "level")
     x0 = origin_x + col.astype(np.float64) * cell
     y0 = origin_y + row.astype(np.float64) * cell
     edge_fields = ("x1", "y1", "x2", "y2")
@@ -88,7 +93,7 @@ def exact_hits(batch: pa.RecordBatch, cell: float, origin_x: float, origin_y: fl
         hit = _any_per_row(n, zr[z], cross)
 
         # footprint anchors in this cell: walk from the cell corner
-        in_cell = (np.floor((ax - origin_x) / cell) == col[ar]) & (np.floor((ay - origin_y) / cell) == row[ar])
+        in_cell = (np.floor((ax - origin_x) / cell[ar]) == col[ar]) & (np.floor((ay - origin_y) / cell[ar]) == row[ar])
         ai = np.nonzero(in_cell)[0]
         a, b = _pairs(ar[ai], zl, zs)
         anchor = ai[a]
@@ -114,7 +119,7 @@ def exact_hits(batch: pa.RecordBatch, cell: float, origin_x: float, origin_y: fl
         flip = ((g1y > py) != (g2y > py)) & (px < xg)
         nu = len(ux)
         hit |= _any_per_row(n, ur, in_box & _odd_per_item(nu, u, flip))
-    return hit
+    return hit | known
 
 
 def hits_of_batches(batches, keep: list[str], cell: float, origin_x: float, origin_y: float):

@@ -1,8 +1,11 @@
 """Exact polygon/polygon and point/polygon joins as a grid partition join.
 
 Spark has no spatial predicate, and a bare theta join would plan as a nested
-loop over every zone and footprint. Instead both sides are cut along a
-regular grid of square cells and joined on the cell key:
+loop over every zone and footprint. Instead both sides are cut along grids of
+square cells and joined on the cell key. There is a grid for each level, with
+cells twice as wide as those of the level below; a zone is cut on the lowest
+level that gives it at most ``MOST_ACROSS`` cells in each direction, and
+footprints look for it there:
 
 * each zone becomes *pieces*, one per grid cell its bounding box covers, that
   hold only the zone edges meeting that cell, whether the cell's lower-left
@@ -17,8 +20,11 @@ regular grid of square cells and joined on the cell key:
   from the cell corner with the even-odd rule, so holes work), or a zone
   anchor lies inside the footprint. By default it runs vectorised with NumPy
   on Arrow batches (:mod:`roofatlas.operators.exact_arrow`); ``exact="sql"``
-  runs the same test in Spark SQL higher-order functions, inside the JVM;
-* the per-cell answers are OR-ed per (zone, footprint id).
+  runs the same test in Spark SQL higher-order functions, inside the JVM. In
+  cells wholly inside a zone only the footprint's anchors matter; these are
+  looked up in the JVM, and no geometry is sent to Python;
+* the per-cell answers are OR-ed per zone and footprint; a footprint that lies
+  in one cell has its answer there.
 
 Pieces are materialised once. They are broadcast only when their measured
 size is under ``broadcast_bytes``; otherwise the join shuffles on the cell key
@@ -47,7 +53,7 @@ cloudpickle.register_pickle_by_value(exact_arrow)
 
 @dataclass(frozen=True)
 class Grid:
-    """Square grid cells of ``cell`` degrees.
+    """Square grid cells of ``cell`` degrees on level 0, twice as wide on each further level.
 
     The origin sits off the round-number lattice so that grid lines rarely run
     exactly through vertices written with few decimals.
@@ -57,25 +63,35 @@ class Grid:
     origin_x: float = 1.5707963267948966e-8
     origin_y: float = 1.5707963267948966e-8
 
+    def level(self, span: Column) -> Column:
+        """The level on which a length takes at most ``MOST_ACROSS`` cells."""
+        return F.greatest(F.ceil(F.log2(span / F.lit(self.cell * MOST_ACROSS))), F.lit(0)).cast("int")
+
+    def size(self) -> Column:
+        """Width of the cells of the row's ``level``."""
+        return F.lit(self.cell) * F.pow(F.lit(2.0), F.col("level"))
+
     def col(self, x: Column) -> Column:
-        return F.floor((x - F.lit(self.origin_x)) / F.lit(self.cell)).cast("long")
+        return F.floor((x - F.lit(self.origin_x)) / self.size()).cast("long")
 
     def row(self, y: Column) -> Column:
-        return F.floor((y - F.lit(self.origin_y)) / F.lit(self.cell)).cast("long")
+        return F.floor((y - F.lit(self.origin_y)) / self.size()).cast("long")
 
     def x0(self, col: Column) -> Column:
-        return F.lit(self.origin_x) + col.cast("double") * F.lit(self.cell)
+        return F.lit(self.origin_x) + col.cast("double") * self.size()
 
     def y0(self, row: Column) -> Column:
-        return F.lit(self.origin_y) + row.cast("double") * F.lit(self.cell)
+        return F.lit(self.origin_y) + row.cast("double") * self.size()
 
     def col_sql(self, x: str) -> str:
-        return f"CAST(floor(({x} - {self.origin_x!r}) / {self.cell!r}) AS BIGINT)"
+        return f"CAST(floor(({x} - {self.origin_x!r}) / ({self.cell!r}D * pow(2.0D, level))) AS BIGINT)"
 
     def row_sql(self, y: str) -> str:
-        return f"CAST(floor(({y} - {self.origin_y!r}) / {self.cell!r}) AS BIGINT)"
+        return f"CAST(floor(({y} - {self.origin_y!r}) / ({self.cell!r}D * pow(2.0D, level))) AS BIGINT)"
 
 
+#: Most cells of a zone's level that the zone's bounding box spans in a direction.
+MOST_ACROSS = 64
 DEFAULT_GRID = Grid()
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -130,7 +146,7 @@ def zone_pieces(zones: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 
     ``zones`` has ``gid``, ``zcta5ce10`` and ``parts`` (see
     :func:`roofatlas.functions.geometry.with_parts`); rows with NULL parts are
-    ignored. Returns ``gid, zcta5ce10, col, row, zw, zs, ze, zn, inside0,
+    ignored. Returns ``gid, zcta5ce10, level, col, row, zw, zs, ze, zn, inside0,
     zedges, zanchors``.
     """
     z = zones.where(F.col("parts").isNotNull()).select("gid", "zcta5ce10", "parts")
@@ -143,10 +159,12 @@ def zone_pieces(zones: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
         box["south"].alias("zs"),
         box["east"].alias("ze"),
         box["north"].alias("zn"),
-    )
+    ).withColumn("level", grid.level(F.greatest(F.col("ze") - F.col("zw"), F.col("zn") - F.col("zs"))))
+    z = materialize(z)  # parsed once for all that follows
 
-    edge_rows = z.select("gid", F.explode(G.edges(F.col("parts"))).alias("e")).select(
+    edge_rows = z.select("gid", "level", F.explode(G.edges(F.col("parts"))).alias("e")).select(
         "gid",
+        "level",
         "e",
         F.least("e.x1", "e.x2").alias("ex_lo"),
         F.greatest("e.x1", "e.x2").alias("ex_hi"),
@@ -177,49 +195,29 @@ def zone_pieces(zones: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
         .agg(F.sum("flips").alias("flips"))
     )
 
+    in_cell = lambda a: (grid.col(a["x"]) == F.col("col")) & (grid.row(a["y"]) == F.col("row"))
+    zone = F.struct("zcta5ce10", "level", "zw", "zs", "ze", "zn", F.filter(G.anchors(F.col("parts")), in_cell).alias("zanchors"))
     cells = (
         z.withColumn("col", F.explode(F.sequence(grid.col(F.col("zw")), grid.col(F.col("ze")))))
         .withColumn("row", F.explode(F.sequence(grid.row(F.col("zs")), grid.row(F.col("zn")))))
-        .select("gid", "row", "col", F.lit(1).alias("kind"), F.lit(0).cast("long").alias("flips"))
+        .select("gid", "row", "col", F.lit(1).alias("kind"), F.lit(0).cast("long").alias("flips"), zone.alias("zone"))
     )
     sweep = Window.partitionBy("gid", "row").orderBy("col", "kind").rowsBetween(Window.unboundedPreceding, 0)
     parity = (
-        crossings.unionByName(cells)
+        cells.unionByName(crossings, allowMissingColumns=True)
         .withColumn("seen", F.sum("flips").over(sweep))
         .where(F.col("kind") == 1)
-        .select("gid", "col", "row", ((F.col("seen") % 2) == 1).alias("inside0"))
+        .select("gid", "col", "row", ((F.col("seen") % 2) == 1).alias("inside0"), "zone.*")
     )
-
-    zone_anchors = (
-        z.select("gid", F.explode(G.anchors(F.col("parts"))).alias("a"))
-        .select("gid", grid.col(F.col("a.x")).alias("col"), grid.row(F.col("a.y")).alias("row"), "a")
-        .groupBy("gid", "col", "row")
-        .agg(F.collect_list("a").alias("zanchors"))
-    )
-
-    meta = z.select("gid", "zcta5ce10", "zw", "zs", "ze", "zn")
-    pieces = (
+    no_edges = F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")
+    return (
         parity.join(local_edges, ["gid", "col", "row"], "left")
         .where(F.col("inside0") | F.col("zedges").isNotNull())
-        .join(zone_anchors, ["gid", "col", "row"], "left")
-        .join(meta, "gid")
         .select(
-            "gid",
-            "zcta5ce10",
-            "col",
-            "row",
-            "zw",
-            "zs",
-            "ze",
-            "zn",
-            "inside0",
-            F.coalesce("zedges", F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")).alias(
-                "zedges"
-            ),
-            F.coalesce("zanchors", F.array().cast("array<struct<x:double,y:double>>")).alias("zanchors"),
+            "gid", "zcta5ce10", "level", "col", "row", "zw", "zs", "ze", "zn", "inside0",
+            F.coalesce("zedges", no_edges).alias("zedges"), "zanchors",
         )
     )
-    return pieces
 
 
 @dataclass(frozen=True)
@@ -228,7 +226,7 @@ class PreparedPieces:
 
     df: DataFrame
     size_bytes: int
-    cells: tuple[int, int, int, int] | None = None  # first and last column, first and last row
+    levels: list[tuple[int, int, int, int, int]]  # each with its first and last column and row
 
     def for_join(self, broadcast_bytes: int) -> DataFrame:
         return F.broadcast(self.df) if self.size_bytes <= broadcast_bytes else self.df
@@ -239,29 +237,30 @@ def prepare(pieces) -> PreparedPieces:
     if isinstance(pieces, PreparedPieces):
         return pieces
     df = materialize(pieces)
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.size("zedges") + F.size("zanchors")), F.lit(0)).alias("items"),
+    stats = df.groupBy("level").agg(
         F.min("col"), F.max("col"), F.min("row"), F.max("row"),
-    ).first()
-    return PreparedPieces(df, int(stats["n"]) * 96 + int(stats["items"]) * 40, tuple(stats[2:]) if stats["n"] else None)
+        F.sum(F.lit(96) + 40 * (F.size("zedges") + F.size("zanchors"))).alias("bytes"),
+    ).collect()  # one row a level
+    return PreparedPieces(df, sum(r["bytes"] for r in stats), sorted(tuple(r[:5]) for r in stats))
+
+
+def _on_levels(rows: DataFrame, pieces: PreparedPieces) -> DataFrame:
+    """The rows, once for each level that has zones: ``level`` and the ``extent`` of its zones."""
+    extent = ("level", "first_col", "last_col", "first_row", "last_row")
+    levels = [F.struct(*[F.lit(v).alias(n) for n, v in zip(extent, level)]) for level in pieces.levels or [(0, 0, 0, 0, 0)]]
+    return rows.withColumn("extent", F.explode(F.array(*levels))).withColumn("level", F.col("extent.level"))
 
 
-def _covered(low: Column, high: Column, first: int, last: int, start, number) -> Column:
+def _covered(low: Column, high: Column, first: Column, last: Column, start, number) -> Column:
     """Grid columns (or rows) from ``low`` to ``high`` that the zones cover, or NULL.
 
     A shape may be wider than the world; its cells outside all zones meet none.
     """
-    begin, end = start(F.lit(first)), start(F.lit(last + 1))
+    begin, end = start(first), start(last + 1)
     inside = lambda x: F.least(F.greatest(x, begin), end)
     return F.when((high >= begin) & (low <= end), F.sequence(number(inside(low)), number(inside(high))))
 
 
-def _sized_for_join(pieces, broadcast_bytes: int) -> DataFrame:
-    """Broadcast pieces only when their measured size is under the bound."""
-    return prepare(pieces).for_join(broadcast_bytes)
-
-
 def polygon_pairs(
     pieces: DataFrame,
     shapes: DataFrame,
@@ -277,10 +276,27 @@ def polygon_pairs(
     share an id are taken to be identical copies. Returns ``gid, zcta5ce10,
     id_col, n_rows`` (copies of that id) and the ``carry`` columns.
     """
-    carry = carry or []
+    tested = tested_cells(pieces, shapes, [id_col, *(carry or [])], grid, broadcast_bytes, exact)
+    return _pairs_from_tested(tested, id_col, carry or [])
+
+
+def tested_cells(
+    pieces: DataFrame,
+    shapes: DataFrame,
+    carry: list[str],
+    grid: Grid = DEFAULT_GRID,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    exact: str = "arrow",
+) -> DataFrame:
+    """Whether shapes meet zones, for each cell that a shape's box shares with a zone.
+
+    Returns ``gid, zcta5ce10``, the ``carry`` columns, ``cell_key``, ``hit`` and
+    ``shape``: NULL for a shape in one cell, whose answer is complete, and else a
+    number of the shape's row. A row meets a zone if any of its cells has a hit.
+    """
     box = G.bbox(F.col("parts"))
     s = G.evaluate_once(
-        shapes.select(id_col, *carry, "parts"),
+        shapes.select(*carry, "parts", F.monotonically_increasing_id().alias("number")),
         F.struct(
             box["west"].alias("fw"),
             box["south"].alias("fs"),
@@ -290,24 +306,30 @@ def polygon_pairs(
             G.anchors(F.col("parts")).alias("fanchors"),
         ),
         "_f",
-    ).select(id_col, *carry, "_f.*")
+    ).select(*carry, "number", "_f.*")
     pieces = prepare(pieces)
-    first_col, last_col, first_row, last_row = pieces.cells or (0, 0, 0, 0)
-    s = s.withColumn(
-        "col", F.explode(_covered(F.col("fw"), F.col("fe"), first_col, last_col, grid.x0, grid.col))
-    ).withColumn("row", F.explode(_covered(F.col("fs"), F.col("fn"), first_row, last_row, grid.y0, grid.row)))
-    joined = s.join(_sized_for_join(pieces, broadcast_bytes), ["col", "row"]).where(
+    extent = F.col("extent")
+    cols = _covered(F.col("fw"), F.col("fe"), extent["first_col"], extent["last_col"], grid.x0, grid.col)
+    rows = _covered(F.col("fs"), F.col("fn"), extent["first_row"], extent["last_row"], grid.y0, grid.row)
+    s = _on_levels(s, pieces).withColumn("cols", cols).withColumn("rows", rows)
+    s = s.withColumn("shape", F.when(F.size("cols") * F.size("rows") > 1, F.col("number")))
+    s = s.withColumn("col", F.explode("cols")).withColumn("row", F.explode("rows")).drop("extent", "cols", "rows", "number")
+    joined = s.join(pieces.for_join(broadcast_bytes), ["level", "col", "row"]).where(
         (F.col("zw") <= F.col("fe"))
         & (F.col("ze") >= F.col("fw"))
         & (F.col("zs") <= F.col("fn"))
         & (F.col("zn") >= F.col("fs"))
     )
     cell_key = F.col("col") * F.lit(1 << 32) + F.col("row")
+    keep = ["gid", "zcta5ce10", *carry, "shape", "cell_key"]
     if exact == "arrow":
-        keep = ["gid", "zcta5ce10", id_col, *carry, "cell_key"]
+        within = (F.size("zedges") == 0) & (F.size("zanchors") == 0)
+        anchored = F.exists("fanchors", lambda a: (grid.col(a["x"]) == F.col("col")) & (grid.row(a["y"]) == F.col("row")))
         slim = joined.select(
-            "gid", "zcta5ce10", id_col, *carry, cell_key.alias("cell_key"), "col", "row", "inside0",
-            "fw", "fs", "fe", "fn", "zedges", "fedges", "fanchors", "zanchors",
+            "gid", "zcta5ce10", *carry, "shape", cell_key.alias("cell_key"), "level", "col", "row", "inside0",
+            F.when(within, anchored).alias("known"),
+            "fw", "fs", "fe", "fn", "zedges", "zanchors",
+            F.when(~within, F.col("fedges")).alias("fedges"), F.when(~within, F.col("fanchors")).alias("fanchors"),
         )
         out_schema = StructType([slim.schema[c] for c in keep] + [StructField("hit", BooleanType())])
         cell, ox, oy = grid.cell, grid.origin_x, grid.origin_y
@@ -315,8 +337,7 @@ def polygon_pairs(
         def run(batches):
             return exact_arrow.hits_of_batches(batches, keep, cell, ox, oy)
 
-        tested = slim.mapInArrow(run, out_schema)
-        return _pairs_from_tested(tested, id_col, carry)
+        return slim.mapInArrow(run, out_schema)
     joined = joined.withColumn("x0", grid.x0(F.col("col"))).withColumn("y0", grid.y0(F.col("row")))
     near = (
         "filter(zedges, z -> greatest(z.x1, z.x2) >= fw AND least(z.x1, z.x2) <= fe "
@@ -331,8 +352,7 @@ def polygon_pairs(
         f"exists(zanchors, u -> u.x BETWEEN fw AND fe AND u.y BETWEEN fs AND fn AND {_in_footprint('u')})"
     )
     hit = F.expr(f"({edge_hit}) OR ({anchor_hit}) OR ({zone_anchor_hit})")
-    tested = joined.select("gid", "zcta5ce10", id_col, *carry, cell_key.alias("cell_key"), hit.alias("hit"))
-    return _pairs_from_tested(tested, id_col, carry)
+    return joined.withColumn("cell_key", cell_key).select(*keep, hit.alias("hit"))
 
 
 def _pairs_from_tested(tested: DataFrame, id_col: str, carry: list[str]) -> DataFrame:
@@ -365,7 +385,8 @@ def point_matches(
     Returns the point columns plus ``gid`` and ``zcta5ce10``.
     """
     cols = points.columns
-    p = (
+    pieces = prepare(pieces)
+    p = _on_levels(
         points.where(
             F.col(x_col).isNotNull()
             & F.col(y_col).isNotNull()
@@ -373,11 +394,11 @@ def point_matches(
             & ~F.isnan(y_col)
             & (F.abs(x_col) < float("inf"))
             & (F.abs(y_col) < float("inf"))
-        )
-        .withColumn("col", grid.col(F.col(x_col)))
-        .withColumn("row", grid.row(F.col(y_col)))
+        ),
+        pieces,
     )
-    joined = p.join(_sized_for_join(pieces, broadcast_bytes), ["col", "row"])
+    p = p.withColumn("col", grid.col(F.col(x_col))).withColumn("row", grid.row(F.col(y_col)))
+    joined = p.join(pieces.for_join(broadcast_bytes), ["level", "col", "row"])
     joined = (
         joined.withColumn("x0", grid.x0(F.col("col")))
         .withColumn("y0", grid.y0(F.col("row")))

@@ -50,22 +50,6 @@ def zone_footprint_pairs(
 ACC_COLUMNS = ["gid", "zcta5ce10", "n_scored", "sum_score", "score_1", "score_2", "score_3", "score_4", "score_5"]
 
 
-def accumulate(pairs: DataFrame) -> DataFrame:
-    """Additive per-zone totals of meeting pairs.
-
-    ``n_scored`` and ``sum_score`` are the count and sum of non-NULL scores, so
-    totals of separate batches of footprint rows can be added.
-    """
-    n = F.col("n_rows")
-    scored = F.when(F.col("score").isNotNull(), n).otherwise(0)
-    bands = [F.sum(F.when(F.col("band") == b, n).otherwise(0)).cast("bigint").alias(f"score_{b}") for b in range(1, 6)]
-    return pairs.groupBy("gid", "zcta5ce10").agg(
-        F.sum(scored).cast("bigint").alias("n_scored"),
-        F.sum(F.col("score") * n).alias("sum_score"),
-        *bands,
-    ).select(*ACC_COLUMNS)
-
-
 def combine(*accs: DataFrame) -> DataFrame:
     """Add per-zone totals of several batches."""
     union = accs[0].select(*ACC_COLUMNS)
@@ -88,9 +72,28 @@ def finalize(acc: DataFrame) -> DataFrame:
     )
 
 
-def stats_from_pairs(pairs: DataFrame) -> DataFrame:
-    """Aggregate meeting pairs into one statistics row per zone."""
-    return finalize(accumulate(pairs))
+def totals_of_cells(tested: DataFrame) -> DataFrame:
+    """Per-zone totals from :func:`spatial_join.tested_cells` with ``score`` and ``band``.
+
+    Footprints in one cell are added up where they are; only those in several
+    cells are shuffled to learn whether any of these has a hit.
+    """
+    hits = lambda condition: F.count_if(F.col("hit") & condition)
+    scored = F.col("score").isNotNull()
+    several = F.col("shape").isNotNull()
+    per_shape = tested.groupBy("gid", "zcta5ce10", "shape").agg(
+        F.max("hit").alias("met"),
+        hits(scored).alias("n_scored"),
+        F.sum(F.when(F.col("hit"), F.col("score"))).alias("sum_score"),
+        F.max("score").alias("score"),
+        *[hits(F.col("band") == b).alias(f"score_{b}") for b in range(1, 6)],
+    )
+    once = lambda n: F.when(several, F.least(F.col(n), F.lit(1))).otherwise(F.col(n))
+    return per_shape.where("met").groupBy("gid", "zcta5ce10").agg(
+        F.sum(once("n_scored")).alias("n_scored"),
+        F.sum(F.when(several, F.col("score")).otherwise(F.col("sum_score"))).alias("sum_score"),
+        *[F.sum(once(f"score_{b}")).alias(f"score_{b}") for b in range(1, 6)],
+    ).select(*ACC_COLUMNS)
 
 
 def zone_totals(
@@ -101,12 +104,14 @@ def zone_totals(
     ``pieces`` (from :func:`spatial_join.prepare`) lets several batches of
     footprints share one cut of the zones.
     """
-    return accumulate(zone_footprint_pairs(zones, footprints, grid, pieces))
+    if pieces is None:
+        pieces = SJ.zone_pieces(usable_zones(zones), grid)
+    return totals_of_cells(SJ.tested_cells(pieces, scored_footprints(footprints), ["score", "band"], grid))
 
 
 def zone_scores(zones: DataFrame, footprints: DataFrame, grid: SJ.Grid = SJ.DEFAULT_GRID) -> DataFrame:
     """Statistics row for every zone met by at least one footprint row."""
-    return stats_from_pairs(zone_footprint_pairs(zones, footprints, grid))
+    return finalize(zone_totals(zones, footprints, grid))
 
 
 def region_of(zip_code):

@@ -130,7 +130,13 @@ def read_jdbc(
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, base).gtu``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, base).gtu``.
+
+    Tables with geometry take long to parse. If they lie in fewer pieces than
+    there are cores, their rows are dealt to all cores first.
+    """
+
+    GEOMETRY = ("zip_zones", "footprints")
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -139,7 +145,11 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
+        table = read_table(self.spark, self.base, name)
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in self.GEOMETRY and table.rdd.getNumPartitions() < cores:
+            return table.repartition(cores)
+        return table
 
 
 def folder_listing(spark: SparkSession, folder: str) -> DataFrame:

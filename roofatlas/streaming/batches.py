@@ -122,7 +122,7 @@ def zone_partials_for(zones: DataFrame, grid: SJ.Grid = SJ.DEFAULT_GRID):
     pieces = SJ.prepare(SJ.zone_pieces(Z.usable_zones(zones), grid))
 
     def partials(batch: DataFrame) -> DataFrame:
-        return Z.accumulate(Z.zone_footprint_pairs(zones, batch, grid, pieces))
+        return Z.zone_totals(zones, batch, grid, pieces)
 
     return partials
 

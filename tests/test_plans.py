@@ -22,7 +22,7 @@ def test_carrier_filter_and_columns_reach_the_scan(spark, small_dir):
 
 def test_zone_join_reads_only_needed_columns(spark, small_dir):
     plan = _plan(zone_stats.zone_scores(spark, small_dir))
-    assert "ReadSchema: struct<footprint_id:bigint,geom:string,predictions:string>" in plan
+    assert "ReadSchema: struct<geom:string,predictions:string>" in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 

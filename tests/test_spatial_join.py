@@ -99,3 +99,46 @@ def test_shapes_wider_than_the_world(spark, exact):
     wide = [(50, poly(box(-1e9, -1e9, 1e9, 1e9)), None), (51, poly(box(1e9, 0, 2e9, 1)), None), (52, poly(box(-1e300, 0.1, 0.1, 0.2)), None)]
     found = _pairs(spark, ZONES, wide, SJ.Grid(cell=0.25), exact)
     assert set(found) == {(1, 50), (2, 50), (3, 50), (4, 50), (1, 52)}
+
+
+@pytest.mark.parametrize("exact", ["arrow", "sql"])
+@pytest.mark.parametrize("broadcast_bytes", [0, SJ.DEFAULT_BROADCAST_BYTES])
+def test_very_wide_zones_beside_small_ones(spark, exact, broadcast_bytes):
+    wide = poly(box(-1e9, -1e9, 1e9, 1e9), box(-10, -10, 10, 10))  # all small zones lie in its hole
+    zones = [*ZONES, (5, "00005", wide), (6, "00006", poly(box(20, 0, 60, 1)))]
+    shapes = [*SHAPES, (20, poly(box(30.0, 0.5, 30.001, 0.501)), None), (21, poly(box(9, 9, 11, 11)), None), (22, poly(box(2e9, 0, 3e9, 1)), None)]
+    frame = lambda rows, schema: spark.createDataFrame(rows, schema)
+    pieces = SJ.prepare(SJ.zone_pieces(Z.usable_zones(frame(zones, "gid bigint, zcta5ce10 string, geom string"))))
+    assert len(pieces.levels) == 3 and pieces.df.count() < 40_000
+    footprints = Z.scored_footprints(frame(shapes, "footprint_id bigint, geom string, predictions string"))
+    pairs = SJ.polygon_pairs(pieces, footprints, "footprint_id", broadcast_bytes=broadcast_bytes, exact=exact).collect()
+    expected = {(1, 10), (2, 10), (2, 11), (2, 12), (1, 15), (2, 15), (3, 15), (4, 15), (1, 16), (5, 20), (6, 20), (5, 21)}
+    assert {(r.gid, r.footprint_id) for r in pairs} == expected
+    points = spark.createDataFrame([(1, 30.0, 0.5), (2, 0.5, 0.2), (3, 5e8, 7.0), (4, 1.5e9, 0.0)], "k int, x double, y double")
+    located = SJ.point_matches(pieces, points, "x", "y", broadcast_bytes=broadcast_bytes).collect()
+    assert {(r.k, r.gid) for r in located} == {(1, 5), (1, 6), (2, 1), (3, 5)}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, SJ.DEFAULT_BROADCAST_BYTES])
+def test_totals_equal_those_of_all_pairs(spark, mid_dir, broadcast_bytes):
+    t = Tables(spark, mid_dir)
+    pieces = SJ.prepare(SJ.zone_pieces(Z.usable_zones(t.zip_zones)))
+    footprints = Z.scored_footprints(t.footprints)
+    tested = SJ.tested_cells(pieces, footprints, ["score", "band"], broadcast_bytes=broadcast_bytes)
+    pairs = SJ.polygon_pairs(pieces, footprints, "footprint_id", ["score", "band"], broadcast_bytes=broadcast_bytes)
+    scored = F.when(F.col("score").isNotNull(), F.col("n_rows")).otherwise(0)
+    bands = [F.sum(F.when(F.col("band") == b, F.col("n_rows")).otherwise(0)) for b in range(1, 6)]
+    plain = pairs.groupBy("gid", "zcta5ce10").agg(F.sum(scored), F.sum(F.col("score") * F.col("n_rows")), *bands)
+    rounded = lambda df: sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+    assert rounded(Z.totals_of_cells(tested)) == rounded(plain)
+
+
+def test_only_border_pairs_send_geometry_to_python_and_single_cells_skip_the_merge(spark, small_dir):
+    t = Tables(spark, small_dir)
+    pieces = SJ.zone_pieces(Z.usable_zones(t.zip_zones), SJ.Grid(cell=0.005))
+    tested = SJ.tested_cells(pieces, Z.scored_footprints(t.footprints), ["score", "band"], SJ.Grid(cell=0.005))
+    plan = tested._jdf.queryExecution().optimizedPlan().toString()
+    assert "THEN fedges" in plan and "AS known" in plan
+    shuffled = tested.groupBy("gid", "shape").count()
+    alone = shuffled.where("shape is null").agg(F.sum("count"), F.count("*")).first()
+    assert alone[0] > 5 * alone[1]  # many footprints in one cell, one group a zone
