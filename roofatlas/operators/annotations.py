@@ -3,8 +3,8 @@
 A vision classifier points to an annotation type; the malady is the type name
 from its seventh character (``dturk_tarp`` gives ``tarp``), and the area of
 that malady sits in the annotation's ``data_points`` under ``dturk_`` plus the
-malady's key. The lookup tables (classifiers, types, keys) are fixed and
-small, so they are broadcast; annotations and sites are joined by a shuffle.
+malady's key. Spark broadcasts the lookup tables (classifiers, types, keys) as
+long as they are small; annotations and sites are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roofatlas.functions import json_values as J
+from roofatlas.functions.hexcell import cell_text
 
 KEY_PREFIX = "dturk_"
 NAME_OFFSET = 7
@@ -23,7 +24,7 @@ def classifier_maladies(classifiers: DataFrame, types: DataFrame, keys: DataFram
     named = classifiers.join(
         types.select(F.col("id").alias("annotation_type_id"), "name"), "annotation_type_id"
     ).select("vision_classifier_id", "annotation_type_id", F.substring("name", NAME_OFFSET, 1 << 30).alias("malady"))
-    with_key = named.join(F.broadcast(keys.select("malady", "key")), "malady", "left")
+    with_key = named.join(keys.select("malady", "key"), "malady", "left")
     return with_key.select(
         "vision_classifier_id",
         "annotation_type_id",
@@ -35,7 +36,7 @@ def classifier_maladies(classifiers: DataFrame, types: DataFrame, keys: DataFram
 
 def with_area(annotations: DataFrame, maladies: DataFrame, how: str = "inner") -> DataFrame:
     """Attach malady, json_key and the malady area of each annotation row."""
-    m = F.broadcast(maladies.select("vision_classifier_id", "malady", "json_key"))
+    m = maladies.select("vision_classifier_id", "malady", "json_key")
     rows = annotations.join(m, "vision_classifier_id", how)
     area = J.key_number(F.col("data_points"), F.col("json_key"))
     return rows.withColumn("area", area).withColumn("positive", F.coalesce(F.col("area") > 0, F.lit(False)))
@@ -65,3 +66,26 @@ def keyed_rows_in_cells(annotations: DataFrame, gtu: DataFrame, maladies: DataFr
     keyed = maladies.where(F.col("json_key").isNotNull())
     sites = with_cell(gtu.select("id", "property_id", "latitude", "longitude"), "latitude", "longitude", resolution)
     return located(with_area(annotations, keyed), sites)
+
+
+def counts_in_cells(
+    annotations: DataFrame, gtu: DataFrame, maladies: DataFrame, keys: list[str] | None = None, resolution: int = 6
+) -> DataFrame:
+    """``keys..., hex, count, positive, seen`` of annotations by the cell of their site.
+
+    Annotations are counted per site before the join, so the shuffle carries a
+    row for each site and key, however often a site was annotated. ``count`` and
+    ``positive`` leave out sites without a property; ``seen`` has all positives.
+    """
+    from roofatlas.operators.hexbin import with_cell
+
+    keys = keys or []
+    keyed = with_area(annotations, maladies.where(F.col("json_key").isNotNull()))
+    per_site = keyed.groupBy("gtu_id", *keys).agg(F.count(F.lit(1)).alias("n"), F.count_if("positive").alias("n_positive"))
+    placed = with_cell(gtu.select("id", "property_id", "latitude", "longitude"), "latitude", "longitude", resolution)
+    sites = placed.select(F.col("id").alias("gtu_id"), "cell", F.col("property_id").isNotNull().alias("named"))
+    of_named = lambda n: F.sum(F.when(F.col("named"), F.col(n)).otherwise(0))
+    counts = per_site.join(sites, "gtu_id").groupBy(*keys, "cell").agg(
+        of_named("n").alias("count"), of_named("n_positive").alias("positive"), F.sum("n_positive").alias("seen")
+    )
+    return counts.select(*keys, cell_text(F.col("cell")).alias("hex"), "count", "positive", "seen")

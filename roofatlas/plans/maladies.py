@@ -13,7 +13,7 @@ from roofatlas.operators import layers as L
 from roofatlas.operators import spatial_join as SJ
 from roofatlas.operators import zones as Z
 from roofatlas.plans.hexmaps import hex_zone_crosswalk
-from roofatlas.session import materialize, scratch_path
+from roofatlas.session import materialize, scratch_path, stored
 from roofatlas.sources.sinks import write_json_array, write_json_documents
 from roofatlas.sources.tables import Tables, read_json_array
 
@@ -62,18 +62,12 @@ def annotation_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "problem", F.lit("no_site")
     )
     no_classifier = one.join(
-        F.broadcast(t.classifiers.select("vision_classifier_id")), "vision_classifier_id", "left_anti"
+        t.classifiers.select("vision_classifier_id"), "vision_classifier_id", "left_anti"
     ).withColumn("problem", F.lit("no_classifier"))
     cols = ["id", "problem", "gtu_id", "vision_classifier_id"]
     return no_site.select(*cols).unionByName(no_classifier.select(*cols))
 
 
-def malady_cell_counts(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """``keys..., hex, count, positive`` over annotation rows with a ``cell``."""
-    counts = HB.cell_counts(rows, "property_id", keys, F.col("area") > 0)
-    return counts.select(*(keys or []), HC.cell_text(F.col("cell")).alias("hex"), "count", "positive")
-
-
 def _classifier_rows(t: Tables, classifier, resolution: int = 6) -> DataFrame:
     """Keyed annotation rows with their site's cell, of one or all classifiers."""
     annotations = t.annotations
@@ -82,6 +76,14 @@ def _classifier_rows(t: Tables, classifier, resolution: int = 6) -> DataFrame:
     return A.keyed_rows_in_cells(annotations, t.gtu, _maladies(t), resolution)
 
 
+def _cell_counts(t: Tables, classifier=None, keys: list[str] | None = None, resolution: int = 6) -> DataFrame:
+    """Counts per cell of the annotations of one or all classifiers."""
+    annotations = t.annotations
+    if classifier is not None:
+        annotations = annotations.where(F.col("vision_classifier_id") == F.lit(classifier))
+    return A.counts_in_cells(annotations, t.gtu, _maladies(t), keys, resolution)
+
+
 def malady_hexmap(
     spark: SparkSession,
     tables_dir: str,
@@ -93,14 +95,14 @@ def malady_hexmap(
 ) -> DataFrame:
     """Share of one classifier's annotations with a positive area per cell."""
     t = Tables(spark, tables_dir)
-    counts = malady_cell_counts(_classifier_rows(t, classifier, resolution))
+    counts = _cell_counts(t, classifier, resolution=resolution)
     return HB.share_map(counts, "pct_pos", "viridis", vmin, vmax, support)
 
 
 def classifier_hexmaps(spark: SparkSession, tables_dir: str, support: int = HB.DEFAULT_SUPPORT) -> DataFrame:
     """The malady hex map of every classifier with a key, each scaled alone."""
     t = Tables(spark, tables_dir)
-    counts = malady_cell_counts(_classifier_rows(t, None), ["vision_classifier_id", "malady"])
+    counts = _cell_counts(t, keys=["vision_classifier_id", "malady"])
     return HB.share_map(counts, "pct_pos", "viridis", None, None, support, ["vision_classifier_id", "malady"])
 
 
@@ -127,15 +129,11 @@ def malady_area_counts(
     hex: ``{malady}_areas.json`` (positive) and ``all_{malady}_areas.json``.
     """
     t = Tables(spark, tables_dir)
-    cells = _classifier_rows(t, classifier)
+    counts = _cell_counts(t, classifier)
     if out_dir is not None:
-        cells = materialize(cells.select("cell", "property_id", "area"))
-    all_counts = HB.cell_counts(cells, "property_id").select(
-        F.lit("all").alias("kind"), HC.cell_text(F.col("cell")).alias("hex"), "count"
-    )
-    pos_counts = HB.cell_counts(cells.where(F.col("area") > 0), "property_id").select(
-        F.lit("positive").alias("kind"), HC.cell_text(F.col("cell")).alias("hex"), "count"
-    )
+        counts = stored(counts, "malady_cell_counts")
+    all_counts = counts.select(F.lit("all").alias("kind"), "hex", "count")
+    pos_counts = counts.where("seen > 0").select(F.lit("positive").alias("kind"), "hex", F.col("positive").alias("count"))
     if out_dir is not None:
         malady = _maladies(t).where(F.col("vision_classifier_id") == F.lit(classifier)).first()
         if malady is not None:

@@ -93,11 +93,7 @@ def malady_partials_for(gtu: DataFrame, maladies: DataFrame):
     maladies = materialize(maladies)
 
     def partials(batch: DataFrame) -> DataFrame:
-        cells = A.keyed_rows_in_cells(batch, gtu, maladies)
-        counts = HB.cell_counts(cells, "property_id", ["vision_classifier_id"], F.col("area") > 0)
-        return counts.select(
-            "vision_classifier_id", HC.cell_text(F.col("cell")).alias("hex"), "count", "positive"
-        )
+        return A.counts_in_cells(batch, gtu, maladies, ["vision_classifier_id"]).drop("seen")
 
     return partials
 

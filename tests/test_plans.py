@@ -30,8 +30,7 @@ def test_zone_join_reads_only_needed_columns(spark, small_dir):
 def test_python_only_for_cells_once_per_site(spark, small_dir):
     from roofatlas.sources.tables import Tables
 
-    rows = maladies._classifier_rows(Tables(spark, small_dir), maladies.DEFAULT_CLASSIFIER)
-    plan = _plan(maladies.malady_cell_counts(rows))
+    plan = _plan(maladies._cell_counts(Tables(spark, small_dir), maladies.DEFAULT_CLASSIFIER))
     assert plan.count("ArrowEvalPython") == 1
     assert "BatchEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(vision_classifier_id), EqualTo(vision_classifier_id,101)" in plan
