@@ -31,7 +31,7 @@ from roofatlas.llm import tables
 
 NEVER = 1 << 60
 #: Words kept by one task between batches; beyond it, those not met lately go.
-MAX_WORDS_KEPT = 100_000
+MAX_WORDS_KEPT = 300_000
 #: Unicode white space, the characters that separate words.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 
