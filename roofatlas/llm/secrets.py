@@ -26,14 +26,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
+from roofatlas.functions.json_values import once
 from roofatlas.llm import tables
 from roofatlas.session import materialize
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"(AKIA[A-Z0-9]+)"
 HEX = r"([0-9a-f]{24,})"
-KEY = r"((?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{20,})"
+KEY = r"((?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{20,})"
 #: Kind, pattern with the value as its group, and the least length of the value.
 KINDS = [("assign", ASSIGN, 6), ("access", ACCESS, 20), ("hex", HEX, 24), ("key", KEY, 20)]
 BASE_KINDS = 3
@@ -43,21 +45,45 @@ EXAMPLE_OWNERS = EXAMPLE_REPOSITORIES = 2
 SKETCH = 16
 
 
+def totals_before(lengths: Column) -> Column:
+    """For each length the sum of those before it.
+
+    A list that grows by one is copied each time. So the lengths are added up in
+    about as many blocks as a block has lengths, and then the blocks.
+    """
+    step = F.ceil(F.sqrt(F.size(lengths))).cast("int")
+    zero = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("out"))
+
+    def add(state: Column, length: Column) -> Column:
+        return F.struct((state["at"] + length).alias("at"), F.array_append(state["out"], state["at"]).alias("out"))
+
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(block["out"], lambda before: before + state["at"])
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["out"], moved).alias("out"))
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size(lengths), step), lambda k: F.aggregate(F.slice(lengths, k, step), zero, add))
+    return F.aggregate(blocks, zero, join, lambda state: state["out"])
+
+
 def matches(text: Column, number: int) -> Column:
     """All matches of a kind: array of (start, kind, end, value)."""
     _, pattern, least = KINDS[number]
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    none = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, kind: int, end: int, value: string>>)").alias("out"))
+    none = F.expr("cast(array() as array<struct<start: int, kind: int, end: int, value: string>>)")
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
+    def span(pair: Column, before: Column) -> Column:
+        start = before + F.length(pair["gap"])
         value = F.regexp_extract(pair["match"], pattern, 1)
-        one = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(value) >= least, F.array_append(state["out"], one)).otherwise(state["out"]).alias("out"))
+        return F.struct(start.alias("start"), F.lit(number).alias("kind"), (start + F.length(pair["match"])).alias("end"), value.alias("value"))
 
-    pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, none, add, lambda s: s["out"])).otherwise(none["out"])
+    def placed(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["match"]))
+        return F.zip_with(pairs, once(lengths, totals_before), span)
+
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    # behind the last match, the text's end has no partner
+    pairs = F.zip_with(found, F.split(text, pattern, -1), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
+    spans = once(F.filter(pairs, lambda p: p["match"].isNotNull()), placed)
+    return F.when(text.rlike(pattern), F.filter(spans, lambda s: F.length(s["value"]) >= least)).otherwise(none)
 
 
 def sketch(text: Column) -> Column:
@@ -102,19 +128,21 @@ def copied_examples(each: DataFrame) -> DataFrame:
 
 
 def judged(found: DataFrame) -> DataFrame:
-    """Per row with candidates: ``live`` and ``examples``, its spans by who else has their values."""
+    """Per row with candidates: ``live`` and ``examples``, its spans by who else has their values.
+
+    ``added`` has the live loose candidates that overlap no strict one.
+    """
     each = found.select("row", "owner", "repository", "sketch", F.explode("spans").alias("span"))
     examples = copied_examples(each).withColumn("example", F.lit(True))
     told = each.withColumn("hash", F.col("span.hash")).join(examples, "hash", "left")
-    live = F.col("example").isNull()
-    return told.groupBy("row").agg(
-        F.collect_list(F.when(live, F.col("span"))).alias("live"), F.collect_list(F.when(~live, F.col("span"))).alias("examples")
-    )
-
-
-def outside(spans: Column, others: Column) -> Column:
-    """The spans that overlap none of the others."""
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+    strict, live = F.col("span.kind") < BASE_KINDS, F.col("example").isNull()
+    ahead = Window.partitionBy("row").orderBy("span.start", "span.kind", "span.end").rowsBetween(Window.unboundedPreceding, -1)
+    back = Window.partitionBy("row").orderBy(F.desc("span.start"), F.desc("span.kind"), F.desc("span.end")).rowsBetween(Window.unboundedPreceding, -1)
+    told = told.withColumn("last_end", F.max(F.when(strict, F.col("span.end"))).over(ahead))
+    told = told.withColumn("next_start", F.min(F.when(strict, F.col("span.start"))).over(back))
+    free = (F.coalesce("last_end", F.lit(0)) <= F.col("span.start")) & (F.coalesce("next_start", F.col("span.end")) >= F.col("span.end"))
+    spans = lambda condition, name: F.collect_list(F.when(condition, F.col("span"))).alias(name)
+    return told.groupBy("row").agg(spans(live, "live"), spans(~live, "examples"), spans(live & ~strict & free, "added"))
 
 
 def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
@@ -123,9 +151,8 @@ def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id") ->
     told = found.select("row", "doc_id", "text_hash", "spans").join(judged(found), "row", "left")
     none = F.filter("spans", lambda s: F.lit(False))
     base = F.filter("spans", lambda s: s["kind"] < BASE_KINDS)
-    told = told.select("doc_id", "text_hash", base.alias("base"), F.coalesce("live", none).alias("live"), F.coalesce("examples", none).alias("examples"))
-    added = F.array_sort(outside(F.filter("live", lambda s: s["kind"] >= BASE_KINDS), F.col("base")))
-    return told.select("doc_id", "text_hash", "base", added.alias("added"), "live", "examples")
+    or_none = lambda name: F.array_sort(F.coalesce(name, none)).alias(name)
+    return told.select("doc_id", "text_hash", base.alias("base"), *map(or_none, ("added", "live", "examples")))
 
 
 def written(spans: Column) -> Column:
