@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -42,6 +43,8 @@ END_ID = 2
 MAGIC = b"PFORIDS1"
 #: Ids after which a task goes on with a new file.
 FILE_IDS = 1 << 25
+#: White space that tiktoken's split pattern is sure to take in one piece.
+LONGEST_SPACE = 100_000
 NO_ID = -(1 << 63)
 #: The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -127,7 +130,8 @@ class Encoder:
     """Ids as the tokenizers library gives them.
 
     tiktoken reads the same vocabulary several times faster, but does not know
-    special tokens in a text; texts that hold one are left to the other library.
+    special tokens in a text and fails on very long runs of white space; texts
+    that hold either are left to the other library.
     """
 
     def __init__(self, folder: str):
@@ -141,7 +145,7 @@ class Encoder:
         self.special = [t.content for t in self.full.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> list[int]:
-        if any(s in text for s in self.special):
+        if any(s in text for s in self.special) or len(text) > LONGEST_SPACE < max(map(len, re.findall(r"\s+", text)), default=0):
             return self.full.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
@@ -206,7 +210,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, fields)
 
-    spread = files.repartition(F.col("path"))
+    spread = files.repartition(max(1, files.count()))  # given a number, adaptive execution leaves the files apart
     return spread.mapInArrow(load, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
