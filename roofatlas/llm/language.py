@@ -11,7 +11,8 @@ among all learned ones, each as likely as any other beforehand.
 Defined results: a text that is null or has no letter is ``und`` with score 0,
 and so is every text if nothing was learned. Of equally probable languages the
 first by name wins. Words are runs of letters; one of more than
-``MOST_LETTERS`` is scored in parts, so that no probability falls out of range.
+``MOST_LETTERS`` is scored in parts, and sums that come near the smallest number
+are taken as logarithms, so the score is defined however much was learned.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SMOOTHING = 0.5
 BYTE_FACTOR = 1024.0
 #: Words kept by one task between batches; beyond it the store starts anew.
 MAX_WORDS_KEPT = 600_000
+#: Forward sums from this value down are worked out again as logarithms.
+SMALLEST_SUM = 1e-250
 UNKNOWN = "und"
 #: Of the remainders of the id's checksum by 4, the one that is not learned from.
 HELD_OUT = 2
@@ -122,7 +125,20 @@ class Scorer:
             ends.append(sums[-1])
         self.row.update({w: i for i, (_, w) in enumerate(coded, len(self.row))})
         if ends:
-            self.logs = np.concatenate([self.logs, np.log(np.array(ends))])
+            sums_of = np.array(ends)
+            logs = np.log(np.maximum(sums_of, SMALLEST_SUM))
+            for i in np.flatnonzero((sums_of <= SMALLEST_SUM).any(axis=1)):
+                logs[i] = self.log_sums(coded[i][0])
+            self.logs = np.concatenate([self.logs, logs])
+
+    def log_sums(self, word: bytes) -> np.ndarray:
+        """Logarithms of a word's forward sums, for words too rare for plain numbers."""
+        sums = [np.zeros(self.languages)]
+        for end in range(1, len(word) + 1):
+            starts = [s for s in range(max(0, end - self.longest), end) if word[s:end] in self.chance]
+            parts = [sums[s] + np.log(self.chance[word[s:end]]) for s in starts]
+            sums.append(np.logaddexp.reduce(parts) if parts else np.full(self.languages, -np.inf))
+        return sums[-1]
 
     def score(self, texts: list[str]) -> list[np.ndarray | None]:
         """Posterior of each language per text; None where a text has no letter."""

@@ -98,6 +98,16 @@ def test_forward_sum_equals_all_segmentations():
         assert np.allclose(scorer.logs[scorer.row[word]], expected)
 
 
+def test_rare_letters_keep_a_score_however_much_was_learned():
+    path = language.vocabulary_file()
+    counts = np.full((2, len(language.pieces(path))), language.SMOOTHING)
+    counts[0, 100] = counts[1, 200] = 1e12
+    scorer = language.Scorer(counts / counts.sum(axis=1, keepdims=True), path)
+    for text in ("\U0001e900" * 16, "\ua4d0" * 16, "\U0001e900" * 16 + " and then"):
+        found = scorer.score([text])[0]
+        assert abs(found.sum() - 1) < 1e-9 and (found > 0).all()
+
+
 def test_held_out_languages(spark, mid_dir):
     found = language.document_languages(spark, mid_dir).where("held_out").join(tables.read(spark, mid_dir, "documents"), "doc_id")
     right, rows = found.where("lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double")), F.count("*")).first()
