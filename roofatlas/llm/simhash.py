@@ -7,10 +7,10 @@ In a BK-tree every child hangs on its parent by their integer Hamming
 distance, so a search around a value at distance d from a node follows only
 the edges d - radius to d + radius. One tree over all texts would have to
 pass through the driver to be broadcast, so the fingerprints are cut into
-shards that need no other shard: of ``radius + 2`` blocks of bits, two close
-fingerprints share at least two whole blocks. Each pair of blocks and their
-value is a shard, and its tree is sent, by the shuffle, to the one task that
-also gets all its queries. Equal fingerprints are one value in a tree, however
+shards that need no other shard: of ``radius + 1`` blocks of bits, two close
+fingerprints share at least one whole block. Each block and its value is a
+shard, and its tree is sent, by the shuffle, to the one task that also gets all
+its queries. Equal fingerprints are one value in a tree, however
 many texts share them.
 
 Defined results: null, empty and blank texts have fingerprint zero and are
@@ -20,7 +20,7 @@ linked like any other; a text of fewer words than a shingle is one shingle.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -137,10 +137,10 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     by a link of their own: a shard reports each value with the first value
     that it reaches, so there are never more links than values.
     """
-    blocks = radius + 2
+    blocks = radius + 1
     ends = [64 * k // blocks for k in range(blocks + 1)]
     masks = [((1 << b) - (1 << a)) for a, b in zip(ends, ends[1:])]
-    signed = [(m := x | y) - (1 << 64 if m >> 63 else 0) for x, y in combinations(masks, 2)]
+    signed = [m - (1 << 64 if m >> 63 else 0) for m in masks]
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,10 +182,10 @@ def keep_one_each(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RAD
     key = F.sha2(id_and_text, 256)
     named = docs.select(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", key.alias("key")).alias("doc_id"), "text")
     firsts = near_duplicates(named, words, radius).where(F.col("doc_id") == F.col("component_id"))
-    firsts = firsts.select(F.col("doc_id.key").alias("_key")).distinct()
-    kept = docs.withColumn("_key", key).join(firsts, "_key", "left_semi")
-    copies = Window.partitionBy("_key").orderBy("_key")
-    return kept.withColumn("_row", F.row_number().over(copies)).where("_row = 1").select(*docs.columns)
+    firsts = firsts.select("doc_id.key").distinct()
+    kept = docs.select(key.alias("key"), F.struct("*").alias("row")).join(firsts, "key", "left_semi")
+    copies = Window.partitionBy("key").orderBy("key")
+    return kept.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*")
 
 
 def document_components(spark: SparkSession, base: str) -> DataFrame:
