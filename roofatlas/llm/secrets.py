@@ -39,6 +39,8 @@ KEY = r"((?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{20,})"
 #: Kind, pattern with the value as its group, and the least length of the value.
 KINDS = [("assign", ASSIGN, 6), ("access", ACCESS, 20), ("hex", HEX, 24), ("key", KEY, 20)]
 BASE_KINDS = 3
+#: What every match of the kinds behind the first one holds.
+LONG = "[A-Za-z0-9]{20}"
 #: From so many owners and repositories on, copies of a text counted once, a value is a copied example.
 EXAMPLE_OWNERS = EXAMPLE_REPOSITORIES = 2
 #: Hashes in the sketch of a text.
@@ -86,6 +88,17 @@ def matches(text: Column, number: int) -> Column:
     return F.when(text.rlike(pattern), F.filter(spans, lambda s: F.length(s["value"]) >= least)).otherwise(none)
 
 
+def may_assign(text: Column) -> Column:
+    return (text.contains(":") | text.contains("=")) & text.rlike(ASSIGN)
+
+
+def spans_in(text: Column) -> Column:
+    """All matches of all kinds. Most texts have none and are passed over by two quick tests."""
+    assigned, *long = [matches(text, k) for k in range(len(KINDS))]
+    none = F.filter(assigned, lambda s: F.lit(False))
+    return F.concat(F.when(may_assign(text), assigned).otherwise(none), F.when(text.rlike(LONG), F.concat(*long)).otherwise(none))
+
+
 def sketch(text: Column) -> Column:
     """The least hashes of the text's runs of three words."""
     words = F.split(F.lower(text), r"\s+")
@@ -100,8 +113,7 @@ def candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
     Texts with spans also have a ``sketch`` and a ``text_hash``; owners and
     repositories are hashes.
     """
-    kinds = [matches(F.coalesce("text", F.lit("")), k) for k in range(len(KINDS))]
-    found = docs.select("doc_id", F.xxhash64(owner).alias("owner"), F.xxhash64(repository).alias("repository"), "text", F.concat(*kinds).alias("spans"))
+    found = docs.select("doc_id", F.xxhash64(owner).alias("owner"), F.xxhash64(repository).alias("repository"), "text", spans_in(F.coalesce("text", F.lit(""))).alias("spans"))
     held = lambda value: F.when(F.size("spans") > 0, value)
     hashed = F.transform(
         F.array_sort("spans"), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.sha2(s["value"], 256).alias("hash"))
@@ -164,23 +176,30 @@ def written(spans: Column) -> Column:
 def redacted(docs: DataFrame, owner: str = "source", repository: str = "doc_id", mask: str = "[secret]") -> DataFrame:
     """The documents with live-looking secrets masked; examples stay as they are.
 
-    Ids may be null or repeated: a text is masked by its own positions.
+    Ids may be null or repeated: a text is masked by its own positions. Only
+    texts that may hold a candidate are shuffled.
     """
-    found = scan(docs, owner, repository).where(F.size("live") > 0)
-    cut = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.array_sort(F.concat(F.filter("live", lambda s: s["kind"] < BASE_KINDS), "added")).alias("_cut"))
-    cut = cut.where(F.size("_cut") > 0).groupBy("_id", "_hash").agg(F.max("_cut").alias("_cut"))
+    possible = F.coalesce(may_assign(F.col("text")) | F.col("text").rlike(LONG), F.lit(False))
+    searched = docs.where(possible)
+    found = scan(searched, owner, repository).where(F.size("live") > 0)
+    spans = F.array_sort(F.concat(F.filter("live", lambda s: s["kind"] < BASE_KINDS), "added"))
+    cut = found.select("doc_id", "text_hash", spans.alias("spans")).where(F.size("spans") > 0)
+    cut = cut.groupBy("doc_id", "text_hash").agg(F.max("spans").alias("spans")).alias("cut")
+    body, places = F.col("doc.text"), F.col("cut.spans")
     start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
 
     def hide(state: Column, s: Column) -> Column:
-        piece = F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])
+        piece = F.substring(body, state["at"] + 1, s["start"] - state["at"])
         return F.when(s["start"] < state["at"], F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["out"].alias("out"))).otherwise(
             F.struct(s["end"].alias("at"), F.concat(state["out"], F.array(piece, F.lit(mask))).alias("out"))
         )
 
-    rest = lambda s: F.concat(F.array_join(s["out"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text")))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.aggregate("_cut", start, hide, rest))
-    joined = docs.join(cut, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2("text", 256) == F.col("_hash")), "left")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    rest = lambda s: F.concat(F.array_join(s["out"], ""), F.substring(body, s["at"] + 1, F.length(body)))
+    text = F.when(places.isNull(), body).otherwise(F.aggregate(places, start, hide, rest)).alias("text")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("cut.doc_id")) & (F.sha2(body, 256) == F.col("cut.text_hash"))
+    joined = searched.alias("doc").join(cut, same, "left")
+    masked = joined.select(*[text if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
+    return masked.union(docs.where(~possible))
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
