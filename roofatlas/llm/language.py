@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,8 @@ SMOOTHING = 0.5
 BYTE_FACTOR = 1024.0
 #: Words kept by one task between batches; beyond it the store starts anew.
 MAX_WORDS_KEPT = 600_000
+#: Words whose forward sums are worked out together.
+WORDS_AT_ONCE = 50_000
 #: Forward sums from this value down are worked out again as logarithms.
 SMALLEST_SUM = 1e-250
 UNKNOWN = "und"
@@ -95,8 +98,12 @@ class Scorer:
 
     def __init__(self, chances: np.ndarray, path: str):
         ranks = pieces(path)
-        self.longest = max(map(len, ranks))
-        self.chance = {p: tuple(chances[:, i] * BYTE_FACTOR ** len(p)) for p, i in ranks.items() if len(p) <= 4 * MOST_LETTERS + 1}
+        sized = [(p, i) for p, i in ranks.items() if len(p) <= 4 * MOST_LETTERS + 1]
+        #: Number of each piece; endings of pieces that are none themselves have -1.
+        self.number = {p[k:]: -1 for p, _ in sized for k in range(1, len(p))} | dict(sized)
+        lengths = np.zeros(chances.shape[1])
+        lengths[[i for _, i in sized]] = [len(p) for p, _ in sized]
+        self.chance = chances.T * BYTE_FACTOR ** lengths[:, None]
         self.languages = len(chances)
         self.forget()
 
@@ -104,39 +111,68 @@ class Scorer:
         self.row: dict[str, int] = {}
         self.logs = np.empty((0, self.languages))
 
-    def learn_words(self, words: set[str]) -> None:
-        """Forward sums for new words, in sorted order: a shared beginning is summed once."""
-        chance, longest, one = self.chance, self.longest, (1.0,) * self.languages
-        path, sums, ends = b"", [one], []
-        coded = sorted((b" " + w.encode(), w) for w in words)
-        for word, _ in coded:
+    def pieces_before(self, word: bytes, end: int) -> Iterator[tuple[int, int]]:
+        """Start and number of every piece of the word that ends at ``end``."""
+        for start in range(end - 1, -1, -1):
+            number = self.number.get(word[start:end])
+            if number is None:  # nothing longer is a piece either
+                return
+            if number >= 0:
+                yield start, number
+
+    def forward_sums(self, words: list[bytes]) -> np.ndarray:
+        """A row of sums for each of the sorted words.
+
+        Every distinct beginning is a node and is summed once. A piece leads from
+        one node to a longer one, so all nodes of a length are summed together.
+        """
+        source, piece, target, length, ends = array("i"), array("i"), array("i"), array("i", [0]), array("i")
+        path, nodes = b"", [0]
+        for word in words:
             k, most = 0, min(len(path), len(word))
             while k < most and path[k] == word[k]:
                 k += 1
-            del sums[k + 1 :]
+            del nodes[k + 1 :]
             for end in range(k + 1, len(word) + 1):
-                total = [0.0] * self.languages
-                for start in range(max(0, end - longest), end):
-                    p = chance.get(word[start:end])
-                    if p:
-                        total = [t + s * q for t, s, q in zip(total, sums[start], p)]
-                sums.append(total)
+                for start, number in self.pieces_before(word, end):
+                    source.append(nodes[start])
+                    piece.append(number)
+                    target.append(len(length))
+                nodes.append(len(length))
+                length.append(end)
             path = word
-            ends.append(sums[-1])
+            ends.append(nodes[-1])
+        source, piece, target, length, ends = (np.array(a, "i8") for a in (source, piece, target, length, ends))
+        order = np.argsort(length[target], kind="stable")
+        source, piece, target = source[order], piece[order], target[order]
+        sums = np.zeros((len(length), self.languages))
+        sums[0] = 1.0
+        cuts = np.searchsorted(length[target], np.arange(1, length.max() + 2))
+        for low, high in zip(cuts, cuts[1:]):
+            if low < high:
+                to, first = np.unique(target[low:high], return_index=True)
+                sums[to] = np.add.reduceat(sums[source[low:high]] * self.chance[piece[low:high]], first)
+        return sums[ends]
+
+    def learn_words(self, words: set[str]) -> None:
+        """Logarithms of the forward sums of new words."""
+        coded = sorted((b" " + w.encode(), w) for w in words)
         self.row.update({w: i for i, (_, w) in enumerate(coded, len(self.row))})
-        if ends:
-            sums_of = np.array(ends)
-            logs = np.log(np.maximum(sums_of, SMALLEST_SUM))
-            for i in np.flatnonzero((sums_of <= SMALLEST_SUM).any(axis=1)):
-                logs[i] = self.log_sums(coded[i][0])
-            self.logs = np.concatenate([self.logs, logs])
+        found = [self.logs]
+        for k in range(0, len(coded), WORDS_AT_ONCE):
+            some = [word for word, _ in coded[k : k + WORDS_AT_ONCE]]
+            sums = self.forward_sums(some)
+            logs = np.log(np.maximum(sums, SMALLEST_SUM))
+            for i in np.flatnonzero((sums <= SMALLEST_SUM).any(axis=1)):
+                logs[i] = self.log_sums(some[i])
+            found.append(logs)
+        self.logs = np.concatenate(found)
 
     def log_sums(self, word: bytes) -> np.ndarray:
         """Logarithms of a word's forward sums, for words too rare for plain numbers."""
         sums = [np.zeros(self.languages)]
         for end in range(1, len(word) + 1):
-            starts = [s for s in range(max(0, end - self.longest), end) if word[s:end] in self.chance]
-            parts = [sums[s] + np.log(self.chance[word[s:end]]) for s in starts]
+            parts = [sums[start] + np.log(self.chance[number]) for start, number in self.pieces_before(word, end)]
             sums.append(np.logaddexp.reduce(parts) if parts else np.full(self.languages, -np.inf))
         return sums[-1]
 
