@@ -1,124 +1,77 @@
-"""A stored zone result, partitioned by one-digit ZIP region, with a manifest.
+"""A stored zone result, kept in whole versions by one-digit ZIP region.
 
-The store is two Parquet tables under one folder:
-
-* ``totals``: per-zone additive totals (see :func:`zones.accumulate`),
-  partitioned by ``region``; :meth:`ZoneStore.stats` turns them into
-  statistics rows;
-* ``manifest``: every zone computed so far with ``n_rows`` (1 when it has a
-  statistics row, 0 when it was computed and stayed empty), also by region.
+The store has one row per computed zone: its additive totals (see
+:func:`zones.zone_totals`), or NULL in their place if no footprint met it.
+:meth:`ZoneStore.stats` turns totals into statistics rows, and
+:meth:`ZoneStore.manifest` lists all computed zones.
 
 :meth:`ZoneStore.replace` swaps in the rows of recomputed zones by gid and
-:meth:`ZoneStore.add` adds the totals of new footprint rows. Only the regions
-of the touched zones are rewritten; each rewritten region is the merge of its
-untouched rows and the new rows, materialised before it overwrites its own
-input. A region is replaced as a whole partition, so a stop between two
-writes leaves a region old or new but never holds a zone twice. A region
-left without rows gets one marker row with a NULL gid, which readers skip, so
-that its old partition is still replaced. The manifest is written after the
-totals.
+:meth:`ZoneStore.add` adds the totals of new footprint rows. Only the regions of
+the touched zones are written, each with its untouched rows, as one new version
+(see :mod:`roofatlas.operators.versions`): totals and manifest change together,
+and a stop at any point leaves the old version or the new one.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roofatlas.operators.versions import VersionedTable, one_of
 from roofatlas.operators.zones import ACC_COLUMNS, combine, finalize, region_of
 from roofatlas.session import materialize
 
-TOTALS_SCHEMA = (
+SCHEMA = (
     "gid bigint, zcta5ce10 string, n_scored bigint, sum_score double, score_1 bigint, score_2 bigint, "
     "score_3 bigint, score_4 bigint, score_5 bigint, region string"
 )
-MANIFEST_SCHEMA = "gid bigint, zcta5ce10 string, n_rows bigint, region string"
-MANIFEST_COLUMNS = ["gid", "zcta5ce10", "n_rows"]
 
 
 class ZoneStore:
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.totals_path = os.path.join(path, "totals")
-        self.manifest_path = os.path.join(path, "manifest")
-
-    def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
+        self.table = VersionedTable(spark, path, SCHEMA, "region")
 
     def totals(self) -> DataFrame:
-        return self._read(self.totals_path, TOTALS_SCHEMA).where(F.col("gid").isNotNull()).select(*ACC_COLUMNS)
+        return self.table.read().where(F.col("n_scored").isNotNull()).select(*ACC_COLUMNS)
 
     def stats(self) -> DataFrame:
         """Statistics rows of every stored zone."""
         return finalize(self.totals())
 
     def manifest(self) -> DataFrame:
-        m = self._read(self.manifest_path, MANIFEST_SCHEMA).where(F.col("gid").isNotNull())
-        return m.select("gid", "zcta5ce10", "region", "n_rows")
+        """Every zone computed so far; ``n_rows`` is 1 if it has a statistics row, else 0."""
+        n_rows = F.col("n_scored").isNotNull().cast("bigint").alias("n_rows")
+        return self.table.read().select("gid", "zcta5ce10", "region", n_rows)
 
-    def replace(self, computed_zones: DataFrame, totals: DataFrame) -> None:
+    def replace(self, computed_zones: DataFrame, totals: DataFrame, label: str | None = None) -> None:
         """Replace the stored rows of ``computed_zones`` (gid, zcta5ce10).
 
         ``totals`` are their new per-zone totals; a computed zone without one
-        loses its stored row and is recorded with ``n_rows`` 0.
+        loses its statistics row and stays in the manifest.
         """
-        touched = materialize(
-            computed_zones.select("gid", "zcta5ce10").distinct().withColumn("region", region_of(F.col("zcta5ce10")))
-        )
-        self._write(touched, materialize(totals.select(*ACC_COLUMNS)), add=False)
-
-    def add(self, batch_totals: DataFrame) -> None:
-        """Add the totals of new footprint rows to the stored totals."""
+        zones = materialize(computed_zones.select("gid", "zcta5ce10").distinct())
+        totals = materialize(totals.select(*ACC_COLUMNS))
+        unmet = zones.join(totals.select("gid"), "gid", "left_anti")
+        regions = self._regions(zones)
+        kept = self._stored(regions).join(zones.select("gid"), "gid", "left_anti").select(*ACC_COLUMNS)
+        self._write(kept.unionByName(totals).unionByName(unmet, allowMissingColumns=True), regions, label)
+
+    def add(self, batch_totals: DataFrame, label: str | None = None) -> None:
+        """Add the totals of new footprint rows; a batch with a label is added once."""
         batch = materialize(batch_totals.select(*ACC_COLUMNS))
-        touched = batch.select("gid", "zcta5ce10").withColumn("region", region_of(F.col("zcta5ce10")))
-        self._write(touched, batch, add=True)
-
-    def _write(self, touched: DataFrame, totals: DataFrame, add: bool) -> None:
-        regions = touched.select("region").distinct()
-        old = self._read(self.totals_path, TOTALS_SCHEMA).where(F.col("gid").isNotNull())
-        in_regions = old.join(regions, "region", "left_semi")
-        if add:
-            merged_acc = combine(in_regions, totals)
-        else:
-            kept = in_regions.join(touched.select("gid"), "gid", "left_anti")
-            merged_acc = kept.select(*ACC_COLUMNS).unionByName(totals.select(*ACC_COLUMNS))
-        merged = merged_acc.withColumn("region", region_of(F.col("zcta5ce10")))
-        self._overwrite(self._with_markers(merged, regions, TOTALS_SCHEMA), self.totals_path)
-
-        produced = totals.groupBy("gid").agg(F.count(F.lit(1)).alias("n_rows"))
-        entries = touched.join(produced, "gid", "left").select(
-            "gid", "zcta5ce10", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "region"
-        )
-        old_m = self._read(self.manifest_path, MANIFEST_SCHEMA).where(F.col("gid").isNotNull())
-        kept_m = old_m.join(regions, "region", "left_semi").join(touched.select("gid"), "gid", "left_anti")
-        merged_m = kept_m.select(*MANIFEST_COLUMNS, "region").unionByName(entries)
-        self._overwrite(self._with_markers(merged_m, regions, MANIFEST_SCHEMA), self.manifest_path)
-
-    def _with_markers(self, merged: DataFrame, regions: DataFrame, schema: str) -> DataFrame:
-        merged = materialize(merged)
-        empty = regions.join(merged.select("region").distinct(), "region", "left_anti")
-        names = [f.split()[0] for f in schema.split(", ")]
-        markers = empty.select(*[F.col("region") if n == "region" else F.lit(None).alias(n) for n in names])
-        typed = self.spark.createDataFrame([], schema)
-        return merged.select(*names).unionByName(typed.unionByName(markers, allowMissingColumns=True))
+        regions = self._regions(batch)
+        self._write(combine(self._stored(regions), batch), regions, label)
 
     @staticmethod
-    def _overwrite(df: DataFrame, path: str) -> None:
-        (
-            df.repartition("region")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("region")
-            .parquet(path)
-        )
+    def _regions(zones: DataFrame) -> list[str | None]:
+        """The touched regions: first digits of ZIP codes, so a handful."""
+        return [r.region for r in zones.select(region_of(F.col("zcta5ce10")).alias("region")).distinct().collect()]
+
+    def _stored(self, regions: list[str | None]) -> DataFrame:
+        return self.table.read().where(one_of(F.col("region"), regions))
+
+    def _write(self, rows: DataFrame, regions: list[str | None], label: str | None) -> None:
+        self.table.update(rows.withColumn("region", region_of(F.col("zcta5ce10"))), regions, label)
 
 
 def listing_from_manifest(listing: DataFrame, manifest: DataFrame, folder: str = "./data") -> DataFrame:

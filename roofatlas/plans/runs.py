@@ -146,14 +146,14 @@ def merge_zone_rows(stored: DataFrame, recomputed_zones: DataFrame, recomputed_r
     return kept.select(*Z.STAT_COLUMNS).unionByName(recomputed_rows.select(*Z.STAT_COLUMNS))
 
 
-def update_incrementally(zones: DataFrame, new_footprints: DataFrame, store: ZoneStore, pieces=None) -> DataFrame:
-    """Add a batch of new footprint rows to the stored totals.
+def update_incrementally(zones: DataFrame, new_footprints: DataFrame, store: ZoneStore, pieces=None, label: str | None = None) -> DataFrame:
+    """Add a batch of new footprint rows to the stored totals, a labelled batch only once.
 
     Only zones that the new rows meet are touched; their totals grow by the
     batch's totals, so the result equals a full run over old and new rows.
     Returns the full updated statistics.
     """
-    store.add(Z.zone_totals(zones, new_footprints, pieces=pieces))
+    store.add(Z.zone_totals(zones, new_footprints, pieces=pieces), label)
     return store.stats()
 
 
