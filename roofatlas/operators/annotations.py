@@ -3,8 +3,9 @@
 A vision classifier points to an annotation type; the malady is the type name
 from its seventh character (``dturk_tarp`` gives ``tarp``), and the area of
 that malady sits in the annotation's ``data_points`` under ``dturk_`` plus the
-malady's key. Spark broadcasts the lookup tables (classifiers, types, keys) as
-long as they are small; annotations and sites are joined by a shuffle.
+malady's key. The lookup has a row for each classifier and is broadcast, so
+annotations are never shuffled by their few classifiers; annotations and sites
+are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def classifier_maladies(classifiers: DataFrame, types: DataFrame, keys: DataFram
 def with_area(annotations: DataFrame, maladies: DataFrame, how: str = "inner") -> DataFrame:
     """Attach malady, json_key and the malady area of each annotation row."""
     m = maladies.select("vision_classifier_id", "malady", "json_key")
-    rows = annotations.join(m, "vision_classifier_id", how)
+    rows = annotations.join(F.broadcast(m), "vision_classifier_id", how)
     area = J.key_number(F.col("data_points"), F.col("json_key"))
     return rows.withColumn("area", area).withColumn("positive", F.coalesce(F.col("area") > 0, F.lit(False)))
 

@@ -13,7 +13,7 @@ from roofatlas.operators import layers as L
 from roofatlas.operators import spatial_join as SJ
 from roofatlas.operators import zones as Z
 from roofatlas.plans.hexmaps import hex_zone_crosswalk
-from roofatlas.session import materialize, scratch_path, stored
+from roofatlas.session import dealt_by, materialize, scratch_path, stored
 from roofatlas.sources.sinks import write_json_array, write_json_documents
 from roofatlas.sources.tables import Tables, read_json_array
 
@@ -41,6 +41,7 @@ def annotation_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The malady area each annotation's own classifier measures."""
     t = Tables(spark, tables_dir)
     rows = A.with_area(t.annotations, _maladies(t), "left")
+    rows = dealt_by(rows.select("id", "vision_classifier_id", "malady", "area", "positive"), "id", t.annotations.count())
     return rows.groupBy("id", "vision_classifier_id", "malady").agg(
         F.first("area").alias("area"), F.first("positive").alias("positive")
     )

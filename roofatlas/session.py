@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Rows that :func:`dealt_by` gives to a task.
+ROWS_A_TASK = 250_000
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -51,3 +53,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it reliably and cut its lineage."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def dealt_by(df: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """``df``, of ``n_rows`` rows, dealt by ``key`` to tasks of about ``ROWS_A_TASK`` rows.
+
+    For groups of a row or two, which a task holds in memory all at once: the
+    number of tasks grows with the table, and not what each of them holds.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, -(-n_rows // ROWS_A_TASK)), key)

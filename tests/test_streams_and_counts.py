@@ -49,3 +49,23 @@ def test_counts_before_the_join_equal_counts_of_rows(spark, mid_dir):
     assert rows_of(found.drop("seen")) == rows_of(plain.withColumn("hex", F.lower(F.hex("cell"))).select(*keys, "hex", "count", "positive"))
     join = found._jdf.queryExecution().optimizedPlan().toString().split("Join Inner, (gtu_id")[1]
     assert "Aggregate [gtu_id" in join  # annotations are counted below the join with their sites
+
+
+def test_a_task_holds_few_annotations_however_many_a_classifier_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roofatlas.session.ROWS_A_TASK", 500)
+    # annotations made up for the test, all of one classifier, each on two rows
+    twice = spark.range(4000).union(spark.range(4000)).selectExpr(
+        "id", "id AS gtu_id", "7L AS vision_classifier_id",
+        """concat('{"dturk_tarp_area": ', id, '}') AS data_points""", "timestamp'2024-01-01' AS created_at",
+    )
+    twice.write.parquet(str(tmp_path / "annotations.parquet"))
+    for name, rows, schema in (
+        ("classifiers", [(7, 1)], "vision_classifier_id bigint, annotation_type_id bigint"),
+        ("annotation_types", [(1, "dturk_tarp")], "id bigint, name string"),
+        ("malady_keys", [("tarp", "tarp_area")], "malady string, key string"),
+    ):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    areas = maladies.annotation_areas(spark, str(tmp_path))
+    assert rows_of(areas) == [(i, 7, "tarp", float(i), i > 0) for i in range(4000)]
+    in_tasks = areas.groupBy(F.spark_partition_id()).count().collect()
+    assert len(in_tasks) == 16 and max(n for _, n in in_tasks) < 500
