@@ -28,9 +28,10 @@ footprints look for it there:
 
 Pieces are materialised once. They are broadcast only when their measured
 size is under ``broadcast_bytes``; otherwise the join shuffles on the cell key
-and adaptive execution splits hot cells. Work per pair is bounded by the edges
-of one cell, so dense, detailed zones cost in proportion to their detail near
-each footprint, not to their whole outline.
+and adaptive execution splits hot cells. Pieces that many joins share are
+never broadcast, as each join would send them through the driver again. Work
+per pair is bounded by the edges of one cell, so dense, detailed zones cost in
+proportion to their detail near each footprint, not to their whole outline.
 """
 
 from __future__ import annotations
@@ -227,13 +228,19 @@ class PreparedPieces:
     df: DataFrame
     size_bytes: int
     levels: list[tuple[int, int, int, int, int]]  # each with its first and last column and row
+    shared: bool = False
 
     def for_join(self, broadcast_bytes: int) -> DataFrame:
+        if self.shared:
+            return self.df.hint("merge")
         return F.broadcast(self.df) if self.size_bytes <= broadcast_bytes else self.df
 
 
-def prepare(pieces) -> PreparedPieces:
-    """Materialise pieces once and measure them (one small aggregate)."""
+def prepare(pieces, shared: bool = False) -> PreparedPieces:
+    """Materialise pieces once and measure them (one small aggregate).
+
+    ``shared`` pieces serve many joins, such as one for each batch of a stream.
+    """
     if isinstance(pieces, PreparedPieces):
         return pieces
     df = materialize(pieces)
@@ -241,7 +248,7 @@ def prepare(pieces) -> PreparedPieces:
         F.min("col"), F.max("col"), F.min("row"), F.max("row"),
         F.sum(F.lit(96) + 40 * (F.size("zedges") + F.size("zanchors"))).alias("bytes"),
     ).collect()  # one row a level
-    return PreparedPieces(df, sum(r["bytes"] for r in stats), sorted(tuple(r[:5]) for r in stats))
+    return PreparedPieces(df, sum(r["bytes"] for r in stats), sorted(tuple(r[:5]) for r in stats), shared)
 
 
 def _on_levels(rows: DataFrame, pieces: PreparedPieces) -> DataFrame:

@@ -115,7 +115,7 @@ ZONE_TOTAL_SCHEMA = (
 
 def zone_partials_for(zones: DataFrame, grid: SJ.Grid = SJ.DEFAULT_GRID):
     """Batch function joining footprints to zone pieces cut once up front."""
-    pieces = SJ.prepare(SJ.zone_pieces(Z.usable_zones(zones), grid))
+    pieces = SJ.prepare(SJ.zone_pieces(Z.usable_zones(zones), grid), shared=True)
 
     def partials(batch: DataFrame) -> DataFrame:
         return Z.zone_totals(zones, batch, grid, pieces)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from roofatlas.operators import annotations as A
 from roofatlas.operators import hexbin as HB
-from roofatlas.plans import hexmaps, maladies
+from roofatlas.operators import zones as Z
+from roofatlas.plans import hexmaps, maladies, zone_stats
 from roofatlas.sources.tables import Tables
 from roofatlas.streaming import batches as S
 
@@ -69,3 +70,19 @@ def test_a_task_holds_few_annotations_however_many_a_classifier_has(spark, tmp_p
     assert rows_of(areas) == [(i, 7, "tarp", float(i), i > 0) for i in range(4000)]
     in_tasks = areas.groupBy(F.spark_partition_id()).count().collect()
     assert len(in_tasks) == 16 and max(n for _, n in in_tasks) < 500
+
+
+def broadcasts_of(df):
+    """Broadcasts in the plan that ran."""
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final.count("BroadcastExchange")
+
+
+def test_batches_of_footprints_do_not_broadcast_the_zones(spark, mid_dir):
+    t = Tables(spark, mid_dir)
+    totals = S.zone_partials_for(t.zip_zones)(t.footprints)
+    found, expected = rows_of(Z.finalize(totals)), rows_of(zone_stats.zone_scores(spark, mid_dir))
+    assert [(*r[:2], *r[3:]) for r in found] == [(*r[:2], *r[3:]) for r in expected]
+    assert [r[2] for r in found] == pytest.approx([r[2] for r in expected])
+    totals.collect()
+    assert broadcasts_of(totals) == 0
