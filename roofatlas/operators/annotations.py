@@ -77,13 +77,14 @@ def counts_in_cells(
     Annotations are counted per site before the join, so the shuffle carries a
     row for each site and key, however often a site was annotated. ``count`` and
     ``positive`` leave out sites without a property; ``seen`` has all positives.
+    Sites that come with their ``cell`` keep it.
     """
     from roofatlas.operators.hexbin import with_cell
 
     keys = keys or []
     keyed = with_area(annotations, maladies.where(F.col("json_key").isNotNull()))
     per_site = keyed.groupBy("gtu_id", *keys).agg(F.count(F.lit(1)).alias("n"), F.count_if("positive").alias("n_positive"))
-    placed = with_cell(gtu.select("id", "property_id", "latitude", "longitude"), "latitude", "longitude", resolution)
+    placed = gtu if "cell" in gtu.columns else with_cell(gtu, "latitude", "longitude", resolution)
     sites = placed.select(F.col("id").alias("gtu_id"), "cell", F.col("property_id").isNotNull().alias("named"))
     of_named = lambda n: F.sum(F.when(F.col("named"), F.col(n)).otherwise(0))
     counts = per_site.join(sites, "gtu_id").groupBy(*keys, "cell").agg(

@@ -89,11 +89,17 @@ MALADY_COUNT_SCHEMA = "vision_classifier_id bigint, hex string, count bigint, po
 
 
 def malady_partials_for(gtu: DataFrame, maladies: DataFrame):
-    """Batch function joining annotations to the static sites and lookups."""
+    """Batch function joining annotations to the static sites and lookups.
+
+    Sites get their cells once up front. They and the annotations meet by a
+    shuffle: a broadcast would go through the driver again with every batch.
+    """
     maladies = materialize(maladies)
+    placed = HB.with_cell(gtu, "latitude", "longitude").select("id", "property_id", "cell")
+    sites = materialize(placed).hint("merge")
 
     def partials(batch: DataFrame) -> DataFrame:
-        return A.counts_in_cells(batch, gtu, maladies, ["vision_classifier_id"]).drop("seen")
+        return A.counts_in_cells(batch, sites, maladies, ["vision_classifier_id"]).drop("seen")
 
     return partials
 

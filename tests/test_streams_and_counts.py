@@ -86,3 +86,12 @@ def test_batches_of_footprints_do_not_broadcast_the_zones(spark, mid_dir):
     assert [r[2] for r in found] == pytest.approx([r[2] for r in expected])
     totals.collect()
     assert broadcasts_of(totals) == 0
+
+
+def test_batches_of_annotations_broadcast_only_the_lookup(spark, mid_dir):
+    t = Tables(spark, mid_dir)
+    names = maladies.classifier_maladies(spark, mid_dir)
+    counts = S.malady_partials_for(t.gtu, names)(t.annotations)
+    expected = A.counts_in_cells(t.annotations, t.gtu, names, ["vision_classifier_id"]).drop("seen")
+    assert rows_of(counts) == rows_of(expected)
+    assert broadcasts_of(counts) == 1
