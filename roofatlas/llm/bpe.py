@@ -34,6 +34,13 @@ NEVER = 1 << 60
 MAX_WORDS_KEPT = 300_000
 #: Unicode white space, the characters that separate words.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
+#: Latin characters, without white space. No two of them combine, and the lower case
+#: of each is one of them; U+0130, which becomes two characters, is left out.
+LATIN = "\0-\x08\x0e-\x1f!-\x84\x86-\x9f\xa1-įı-ſ"
+#: The pieces of a lower-case text, as the tokenizer file gives them.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: How a byte-level vocabulary writes the bytes that are no visible characters.
+HIDDEN_BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173]) if b != 32}
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -149,8 +156,33 @@ class Merges:
         return out
 
 
+def latin_pieces(spec: dict) -> re.Pattern | None:
+    """The tokenizer's split pattern for lower-case Latin text, or None if the
+    tokenizer prepares texts by other steps than those named here."""
+    steps = [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+        {"type": "Split", "pattern": {"Regex": SPLIT}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]
+    if [*spec["normalizer"].get("normalizers", []), *spec["pre_tokenizer"].get("pretokenizers", [])] != steps:
+        return None
+    latin = [chr(c) for c in range(0x180)]
+    letters, numbers = "".join(filter(str.isalpha, latin)), "".join(filter(str.isnumeric, latin))
+    return re.compile(SPLIT.replace(r"\p{L}", letters).replace(r"\p{N}", numbers).replace(r"\s", SPACES))
+
+
 class Encoder:
-    """Encodes texts whose words are separated by white space that leaves no token."""
+    """Encodes texts whose words are separated by white space that leaves no token.
+
+    Latin text is cut into the tokenizer's pieces at once, so a piece is encoded once
+    however it is capitalized and whatever signs surround it. Words with other
+    characters are cleaned and split by the tokenizers library.
+    """
+
+    other = re.compile(f"[^{LATIN}{SPACES}]")
+    other_words = re.compile(f"(?<![^{SPACES}])([{LATIN}]*+[^{LATIN}{SPACES}][^{SPACES}]*)")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -161,6 +193,7 @@ class Encoder:
         bare = {"added_tokens": [], "model": spec["model"] | {"vocab": {}, "merges": []}}
         library = Tokenizer.from_str(json.dumps(spec | bare))
         self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        self.latin = latin_pieces(spec)
         self.merges = Merges(spec["model"])
         self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in spec["added_tokens"]}
         self.special_at = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -168,11 +201,15 @@ class Encoder:
         self.older: dict[str, bytes] = {}  # words not met since ``known`` was last full
 
     def words(self, text: str) -> list[str]:
-        """The text cut at white space; special tokens are words of their own."""
+        """The text cut into pieces of Latin text and whole other words; special tokens stand alone."""
         if self.special_at and self.special_at.search(text):
             return [w for part in self.special_at.split(text) for w in ([part] if part in self.special else self.words(part))]
-        # str.split also cuts at the four separators below the space, which are no white space here
-        return text.split() if not re.search("[\x1c-\x1f]", text) else [w for w in re.split(f"[{SPACES}]+", text) if w]
+        if not self.latin:
+            return [w for w in re.split(f"[{SPACES}]+", text) if w]
+        if not self.other.search(text):
+            return self.latin.findall(text.lower())
+        parts = enumerate(self.other_words.split(text))  # every second one is a word with other characters
+        return [w for k, part in parts for w in ([part] if k % 2 else self.latin.findall(part.lower()))]
 
     def pieces(self, words: list[str]) -> dict[str, list[str]]:
         """The pieces into which the tokenizer splits each word, in one call for all."""
@@ -197,10 +234,14 @@ class Encoder:
         new = set().union(*split).difference(self.known)
         self.known.update((w, self.older[w]) for w in new if w in self.older)
         new.difference_update(self.older)
-        pieces = self.pieces([w for w in new if w not in self.special])
-        packed = self.merges.encode_words({p for ps in pieces.values() for p in ps})
-        self.known.update((w, b"".join(packed[p] for p in ps)) for w, ps in pieces.items())
         self.known.update((w, self.special[w]) for w in new if w in self.special)
+        new.difference_update(self.special)
+        latin = [w for w in new if self.latin and not self.other.search(w)]
+        written = " ".join(latin).encode().decode("latin-1").translate(HIDDEN_BYTES).split(" ") if latin else []
+        pieces = self.pieces(list(new.difference(latin)))
+        packed = self.merges.encode_words({*written, *(p for ps in pieces.values() for p in ps)})
+        self.known.update(zip(latin, map(packed.__getitem__, written)))
+        self.known.update((w, b"".join(packed[p] for p in ps)) for w, ps in pieces.items())
         return [b"".join(map(self.known.__getitem__, ws)) for ws in split]
 
 

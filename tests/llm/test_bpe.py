@@ -1,3 +1,4 @@
+import json
 import random
 
 import numpy as np
@@ -38,6 +39,35 @@ def test_words_with_shared_beginnings_and_repeats(encoder, library):
     assert [ids(p) for p in encoder.encode(texts)] == expected
 
 
+def test_a_word_is_encoded_once_whatever_its_capitals_and_signs(monkeypatch):
+    encoder, encoded = bpe.Encoder(bpe.tokenizer_file()), []
+    encode_words = encoder.merges.encode_words
+    monkeypatch.setattr(encoder.merges, "encode_words", lambda words: encoded.extend(words) or encode_words(words))
+    for text in ("dinner", "Dinner, DINNER!", "(dinner)", "the dinner's"):
+        encoder.encode([text])
+    assert encoded.count("dinner") == 1 and len(encoded) == len(set(encoded))
+
+
+def test_latin_text_among_other_characters(encoder, library):
+    signs = [chr(c) for c in range(0x250)] + ["\u0301", "\u0307", "\u2003", "’", "Σ", "中", "\U0001f600"]
+    texts = [f"Ab{c}'S{c}9{c}{c} {c}" for c in signs] + [f"I{c}{d}'LL e{d}{c}" for c in signs[32::7] for d in signs[-7:]]
+    texts += ["L’École d’ÉTÉ's İstanbul ΟΔΟΣ Cafe\u0301 THEY'RE x²½ 中文'S", "é" * 50_000 + "中" + "É" * 50_000]
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids(p) for p in encoder.encode(texts)] == expected
+
+
+@pytest.mark.parametrize("step", [None, {"type": "Replace", "pattern": {"String": "o"}, "content": "u"}])
+def test_a_tokenizer_with_other_steps(tmp_path, step):
+    with open(bpe.tokenizer_file(), encoding="utf-8") as f:
+        spec = json.load(f)
+    spec["normalizer"]["normalizers"][2:] = [step] if step else []
+    path = tmp_path / "other.json"
+    path.write_text(json.dumps(spec), encoding="utf-8")
+    texts = ["The dog's DINNER, l'Été", "a\x1cB"]
+    expected = [e.ids for e in Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)]
+    assert [ids(p) for p in bpe.Encoder(str(path)).encode(texts)] == expected
+
+
 def test_every_token_is_its_own_encoding(encoder):
     merges = encoder.merges
     whole = {t[: -len(merges.end)]: i for t, i in merges.ids.items() if t.endswith(merges.end) and t != merges.end}
